@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger import settings
-from roomledger.operators import approximate, reports
+from roomledger.operators import approximate, records, reports
 from roomledger.sources import tables
 
 AS_OF = settings.DEFAULT_AS_OF
@@ -82,3 +82,45 @@ def shared_room_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_room_median_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.room_median_age(*_pair(spark, data_dir), AS_OF)
+
+
+# --- received files and their records ---------------------------------------------
+
+
+def _intake(spark: SparkSession, data_dir: str) -> tables.Intake:
+    settings.enable_json_rules(spark)
+    return tables.intake(spark, data_dir)
+
+
+def _intake_args(spark: SparkSession, data_dir: str):
+    i = _intake(spark, data_dir)
+    return i.files, i.room_records, i.student_records
+
+
+def json_file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.file_integrity(*_intake_args(spark, data_dir))
+
+
+def valid_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.valid_student_records(*_intake_args(spark, data_dir))
+
+
+def rejected_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.rejected_student_records(*_intake_args(spark, data_dir))
+
+
+def valid_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.valid_room_records(*_intake_args(spark, data_dir))
+
+
+def rejected_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.rejected_room_records(*_intake_args(spark, data_dir))
+
+
+def typed_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.typed_students(records.valid_student_records(*_intake_args(spark, data_dir)))
+
+
+def name_length_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    args = _intake_args(spark, data_dir)
+    return records.name_length_fit(records.valid_room_records(*args), records.valid_student_records(*args))
