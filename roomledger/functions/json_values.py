@@ -81,4 +81,29 @@ def integer_value(value: Column) -> Column:
         F.when(kind == "string", F.regexp_extract(text, _INTEGER_TEXT, 1))
         .when(kind == "number", F.regexp_extract(text, _INTEGER_NUMBER, 1))
     )
-    return F.when(digits != "", digits.try_cast("bigint"))
+    # A number written with an exponent (1e10, 1.5E1) is held as a double; it is
+    # an integer when it has no fractional part and lies inside 64 bits.
+    as_double = F.try_variant_get(value, "$", "double")
+    from_double = F.when(
+        (F.schema_of_variant(value) == "DOUBLE")
+        & (as_double == F.floor(as_double))
+        & (F.abs(as_double) < F.lit(9.223372036854775807e18)),
+        as_double.cast("bigint"),
+    )
+    return F.coalesce(F.when(digits != "", digits.try_cast("bigint")), from_double)
+
+
+def number_form(value: Column) -> Column:
+    """How an accepted integer was written: number, number_point, string or string_point.
+
+    JSON numbers written without point or exponent are held as integers; any
+    other integral number (7.0, 7e0) is held as a decimal or double.
+    """
+    kind = json_type(value)
+    schema = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    return (
+        F.when(kind == "string", F.when(text.contains("."), "string_point").otherwise("string"))
+        .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "number")
+        .when(kind == "number", "number_point")
+    )

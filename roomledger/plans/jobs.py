@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger import settings
-from roomledger.operators import approximate, records, reports
+from roomledger.operators import approximate, deliveries, intake, records, reports
 from roomledger.sources import tables
 
 AS_OF = settings.DEFAULT_AS_OF
@@ -124,3 +124,78 @@ def typed_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_length_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     args = _intake_args(spark, data_dir)
     return records.name_length_fit(records.valid_room_records(*args), records.valid_student_records(*args))
+
+
+# --- audits of what arrives -------------------------------------------------------
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.resent_files(*_intake_args(spark, data_dir))
+
+
+def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.late_files(_intake(spark, data_dir).files)
+
+
+def duplicate_records_within_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _intake(spark, data_dir)
+    return intake.duplicate_records_within_file(i.room_records, i.student_records)
+
+
+def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    args = _intake_args(spark, data_dir)
+    return intake.reject_reason_summary(records.rejected_room_records(*args), records.rejected_student_records(*args))
+
+
+def key_order_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.key_order_deviations(*_intake_args(spark, data_dir))
+
+
+def birthday_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.birthday_format_audit(records.valid_student_records(*_intake_args(spark, data_dir)))
+
+
+def sex_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.sex_domain_check(*_intake_args(spark, data_dir))
+
+
+def coerced_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.coerced_value_audit(*_intake_args(spark, data_dir))
+
+
+def intake_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.intake_daily_volume(*_intake_args(spark, data_dir))
+
+
+# --- table checks and load decisions per delivery ------------------------------------
+
+
+def _checks(spark: SparkSession, data_dir: str) -> deliveries.DeliveryChecks:
+    return deliveries.DeliveryChecks(*_intake_args(spark, data_dir))
+
+
+def column_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks(spark, data_dir).column_violation_counts()
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks(spark, data_dir).primary_key_violations()
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks(spark, data_dir).foreign_key_violations()
+
+
+def delivery_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks(spark, data_dir).load_outcomes()
+
+
+def delivery_abort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_abort_summary(_checks(spark, data_dir).load_outcomes())
+
+
+def new_students_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    checks = _checks(spark, data_dir)
+    return deliveries.new_students_per_delivery(
+        checks.loaded_deliveries(), checks.delivery_students(), tables.students(spark, data_dir)
+    )
