@@ -15,7 +15,7 @@ delivery, which is tiny next to the records.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +38,18 @@ def chosen_files(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DeliveryChecks:
-    """The checked records of every delivery's chosen files, and the checks built on them."""
+    """The checked records of every delivery's chosen files, and the checks built on them.
+
+    The checks reuse the same checked records several times (skipped counts,
+    column rules, keys, references).  ``materialized()`` stores them once with
+    a reliable checkpoint, which spares repeated JSON parsing and keeps every
+    later plan short; without it the plans recompute them.
+    """
 
     files: DataFrame
     room_records: DataFrame
     student_records: DataFrame
+    stored: dict | None = field(default=None, compare=False)
 
     # --- building blocks -------------------------------------------------------------
 
@@ -50,6 +57,8 @@ class DeliveryChecks:
         return chosen_files(self.files)
 
     def integrity(self) -> DataFrame:
+        if self.stored and "integrity" in self.stored:
+            return self.stored["integrity"]
         return rec.file_integrity(self.files, self.room_records, self.student_records)
 
     def chosen_status(self) -> DataFrame:
@@ -64,11 +73,34 @@ class DeliveryChecks:
         )
 
     def checked(self, kind: str) -> DataFrame:
-        """Records of the delivery's chosen readable ``kind`` file, with reasons and delivery_id."""
+        """Records of each delivery's chosen readable ``kind`` file with their reasons.
+
+        Columns: delivery_id, file_id, pos, record, reasons, the coerced
+        integers (id, and room for students) and the JSON strings as text
+        (name, and birthday and sex for students; NULL when not a string).
+        """
+        if self.stored and kind in self.stored:
+            return self.stored[kind]
         records = self.student_records if kind == "students" else self.room_records
         keys = STUDENT_KEYS if kind == "students" else ROOM_KEYS
         chosen = self._chosen_readable(kind)
-        return rec.checked_records(records, chosen.select("file_id"), keys).join(chosen, "file_id")
+        checked = rec.checked_records(records, chosen.select("file_id"), keys).join(chosen, "file_id")
+        texts = [jv.string_value(F.col(f"v_{k}")).alias(k) for k in keys if k not in rec.INTEGER_KEYS]
+        ints = [k for k in keys if k in rec.INTEGER_KEYS]
+        return checked.select("delivery_id", "file_id", "pos", "record", "reasons", *ints, *texts)
+
+    def materialized(self) -> "DeliveryChecks":
+        """The same checks over checkpointed file status and checked records."""
+        integrity = self.integrity().checkpoint()
+        with_integrity = replace(self, stored={"integrity": integrity})
+        return replace(
+            self,
+            stored={
+                "integrity": integrity,
+                "rooms": with_integrity.checked("rooms").checkpoint(),
+                "students": with_integrity.checked("students").checkpoint(),
+            },
+        )
 
     def accepted_students(self) -> DataFrame:
         """Accepted student records of chosen files with their stored values.
@@ -79,14 +111,7 @@ class DeliveryChecks:
         """
         ok = self.checked("students").where(F.size("reasons") == 0)
         return ok.select(
-            "delivery_id",
-            "file_id",
-            "pos",
-            "id",
-            jv.string_value(F.col("v_birthday")).alias("birthday"),
-            jv.string_value(F.col("v_name")).alias("name"),
-            "room",
-            jv.string_value(F.col("v_sex")).alias("sex"),
+            "delivery_id", "file_id", "pos", "id", "birthday", "name", "room", "sex"
         ).select(
             "*",
             rec.int32(F.col("id")).alias("id32"),
@@ -98,9 +123,7 @@ class DeliveryChecks:
     def accepted_rooms(self) -> DataFrame:
         """Accepted room records of chosen files: delivery_id, file_id, pos, id, name, id32, stored_name."""
         ok = self.checked("rooms").where(F.size("reasons") == 0)
-        return ok.select(
-            "delivery_id", "file_id", "pos", "id", jv.string_value(F.col("v_name")).alias("name")
-        ).select(
+        return ok.select("delivery_id", "file_id", "pos", "id", "name").select(
             "*",
             rec.int32(F.col("id")).alias("id32"),
             rec.stored_name(F.col("name"), ROOM_NAME_LIMIT).alias("stored_name"),

@@ -9,9 +9,11 @@ directly with another one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger import settings
-from roomledger.operators import approximate, deliveries, intake, records, reports
+from roomledger.operators import approximate, deliveries, intake, loading, records, reports, upsert
+from roomledger.sinks.table_store import TableStore
 from roomledger.sources import tables
 
 AS_OF = settings.DEFAULT_AS_OF
@@ -174,6 +176,11 @@ def _checks(spark: SparkSession, data_dir: str) -> deliveries.DeliveryChecks:
     return deliveries.DeliveryChecks(*_intake_args(spark, data_dir))
 
 
+def _stored_checks(spark: SparkSession, data_dir: str) -> deliveries.DeliveryChecks:
+    """Checks whose checked records are computed once and reused by every rule."""
+    return _checks(spark, data_dir).materialized()
+
+
 def column_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checks(spark, data_dir).column_violation_counts()
 
@@ -187,15 +194,117 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks(spark, data_dir).load_outcomes()
+    return _stored_checks(spark, data_dir).load_outcomes()
 
 
 def delivery_abort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.delivery_abort_summary(_checks(spark, data_dir).load_outcomes())
+    return deliveries.delivery_abort_summary(_stored_checks(spark, data_dir).load_outcomes())
 
 
 def new_students_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    checks = _checks(spark, data_dir)
+    checks = _stored_checks(spark, data_dir)
     return deliveries.new_students_per_delivery(
         checks.loaded_deliveries(), checks.delivery_students(), tables.students(spark, data_dir)
     )
+
+
+# --- full-refresh loads ------------------------------------------------------------
+#
+# The packaged jobs load the most recently produced delivery that passes its
+# checks, into a fresh store under the session's shared checkpoint folder.
+
+
+def _load_latest(spark: SparkSession, data_dir: str) -> loading.LoadResult:
+    checks = _stored_checks(spark, data_dir)
+    store = TableStore(spark, settings.shared_workspace(spark, "tables"))
+    rooms, students = _pair(spark, data_dir)
+    delivery = loading.latest_loadable_delivery(checks)
+    if delivery is None:
+        return loading.LoadResult(-1, "aborted", ["missing_file"], loading.as_rooms_table(rooms), loading.as_students_table(students))
+    return loading.load_delivery(checks, store, delivery, rooms, students)
+
+
+def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load_latest(spark, data_dir).students
+
+
+def load_delivery_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load_latest(spark, data_dir).rooms
+
+
+def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the first produced loadable delivery, then the last one, into one store."""
+    checks = _stored_checks(spark, data_dir)
+    store = TableStore(spark, settings.shared_workspace(spark, "tables"))
+    rooms, students = _pair(spark, data_dir)
+    result = loading.LoadResult(-1, "aborted", [], loading.as_rooms_table(rooms), loading.as_students_table(students))
+    for delivery in (loading.earliest_loadable_delivery(checks), loading.latest_loadable_delivery(checks)):
+        if delivery is not None:
+            result = loading.load_delivery(checks, store, delivery, rooms, students)
+    return result.students
+
+
+# --- incremental upserts -------------------------------------------------------------
+
+STUDENT_COLUMNS = ("id", "birthday", "name", "room", "sex")
+ROOM_COLUMNS = ("id", "name")
+
+
+def _student_changes(checks: deliveries.DeliveryChecks) -> DataFrame:
+    return checks.delivery_students().select(
+        F.col("id").cast("bigint").alias("id"), "birthday", "name",
+        F.col("room").cast("bigint").alias("room"), "sex", "delivery_id", "sent_at",
+    )
+
+
+def _room_changes(checks: deliveries.DeliveryChecks) -> DataFrame:
+    return checks.delivery_rooms().select(
+        F.col("id").cast("bigint").alias("id"), "name", "delivery_id", "sent_at"
+    )
+
+
+def _applied_logs(spark: SparkSession, data_dir: str) -> tuple[upsert.ChangeLog, upsert.ChangeLog]:
+    """Change logs of rooms and students with every loadable delivery applied."""
+    checks = _stored_checks(spark, data_dir)
+    root = settings.shared_workspace(spark, "upsert")
+    rooms_log = upsert.ChangeLog(spark, f"{root}/rooms_changes")
+    students_log = upsert.ChangeLog(spark, f"{root}/students_changes")
+    rooms_log.apply(_room_changes(checks))
+    students_log.apply(_student_changes(checks))
+    return rooms_log, students_log
+
+
+def incremental_upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, students_log = _applied_logs(spark, data_dir)
+    return upsert.merged(tables.students(spark, data_dir), students_log.changes(), STUDENT_COLUMNS)
+
+
+def incremental_upsert_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms_log, _ = _applied_logs(spark, data_dir)
+    return upsert.merged(tables.rooms(spark, data_dir), rooms_log.changes(), ROOM_COLUMNS)
+
+
+def student_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    students = tables.students(spark, data_dir)
+    _, students_log = _applied_logs(spark, data_dir)
+    return upsert.student_moves(students, upsert.merged(students, students_log.changes(), STUDENT_COLUMNS))
+
+
+def room_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms = tables.rooms(spark, data_dir)
+    rooms_log, _ = _applied_logs(spark, data_dir)
+    return upsert.room_renames(rooms, upsert.merged(rooms, rooms_log.changes(), ROOM_COLUMNS))
+
+
+def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, students_log = _applied_logs(spark, data_dir)
+    return upsert.version_history(tables.students(spark, data_dir), students_log.changes(), STUDENT_COLUMNS)
+
+
+def post_upsert_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms, students = _pair(spark, data_dir)
+    rooms_log, students_log = _applied_logs(spark, data_dir)
+    return reports.room_occupancy(
+        upsert.merged(rooms, rooms_log.changes(), ROOM_COLUMNS),
+        upsert.merged(students, students_log.changes(), STUDENT_COLUMNS),
+    )
