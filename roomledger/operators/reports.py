@@ -304,3 +304,13 @@ FUTURE_BIRTHDAYS_SQL = f"""
 SELECT s.id, s.name, s.birthday, CAST({_DAYS} AS INTEGER) AS age_days
 FROM students s WHERE s.birthday > DATE '{_AS_OF.isoformat()}'
 """
+
+YOUNGEST_ROOMS_EXPORTED_SQL = f"""
+SELECT id, name, count, CAST(Avg_age AS VARCHAR) AS Avg_age FROM ({YOUNGEST_ROOMS_SQL}) t
+"""
+
+REPORT_QUERY_FILES_SQL = """
+SELECT path, regexp_extract(path, '^queries/([^/]+)\\.sql$', 1) AS name
+FROM report_queries
+WHERE regexp_matches(path, '^queries/[^/]+\\.sql$')
+"""

@@ -8,12 +8,19 @@ directly with another one.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import settings
-from roomledger.operators import approximate, deliveries, intake, loading, records, reports, upsert
+from roomledger.operators import approximate, deliveries, intake, layout, loading, records, reports, upsert
+from roomledger.plans import batch
+from roomledger.sinks import exports
+from roomledger.sinks import relational as relational_sink
 from roomledger.sinks.table_store import TableStore
+from roomledger.sources import relational as relational_source
 from roomledger.sources import tables
 
 AS_OF = settings.DEFAULT_AS_OF
@@ -308,3 +315,131 @@ def post_upsert_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert.merged(rooms, rooms_log.changes(), ROOM_COLUMNS),
         upsert.merged(students, students_log.changes(), STUDENT_COLUMNS),
     )
+
+
+# --- report outputs and the report batch ----------------------------------------------
+
+EXPORTED_REPORT_SCHEMA = "id bigint, name string, count bigint, Avg_age string"
+
+
+def _youngest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports.youngest_rooms(*_pair(spark, data_dir), as_of)
+
+
+def json_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = settings.shared_workspace(spark, "export") + "/youngest_rooms"
+    exports.write_json(_youngest(spark, data_dir), path)
+    return exports.read_json(spark, path, EXPORTED_REPORT_SCHEMA)
+
+
+def xml_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = settings.shared_workspace(spark, "export") + "/youngest_rooms"
+    result = _youngest(spark, data_dir)
+    exports.write_xml(result, path, "youngest_rooms")
+    return exports.read_xml_elements(spark, path, result.columns)
+
+
+def keep_existing_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the report for the default date, then for a later date with rewriting off."""
+    path = settings.shared_workspace(spark, "export") + "/youngest_rooms"
+    exports.write_json(_youngest(spark, data_dir), path, rewrite=True)
+    exports.write_json(_youngest(spark, data_dir, _dt.date(2031, 1, 1)), path, rewrite=False)
+    return exports.read_json(spark, path, EXPORTED_REPORT_SCHEMA)
+
+
+def report_query_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.report_query_files(tables.report_queries(spark, data_dir))
+
+
+def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the folder's first parameterised report query (by name) as a user query."""
+    queries = tables.report_queries(spark, data_dir)
+    chosen = (
+        batch.report_query_files(queries)
+        .join(queries, "path")
+        .where(F.col("sql_text").contains(":as_of"))
+        .orderBy("name")
+        .select("sql_text")
+        .limit(1)
+        .collect()
+    )
+    batch.register_tables(*_pair(spark, data_dir))
+    text = chosen[0]["sql_text"] if chosen else "SELECT id, name FROM rooms"
+    return batch.run_sql(spark, text, AS_OF)
+
+
+def report_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    options = batch.ExportOptions(output=settings.shared_workspace(spark, "reports"), format="json")
+    return batch.report_batch_export(
+        spark, tables.report_queries(spark, data_dir), *_pair(spark, data_dir), AS_OF, options
+    )
+
+
+def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the latest loadable delivery, then runs the report batch over the new tables as XML."""
+    loaded = _load_latest(spark, data_dir)
+    if loaded.status != "loaded":
+        return spark.createDataFrame([], batch.SUMMARY_SCHEMA)
+    options = batch.ExportOptions(output=settings.shared_workspace(spark, "reports"), format="xml")
+    return batch.report_batch_export(
+        spark, tables.report_queries(spark, data_dir), loaded.rooms, loaded.students, AS_OF, options
+    )
+
+
+# --- layout by join key, relational databases ------------------------------------------
+
+
+def bucketed_room_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = settings.shared_workspace(spark, "bucketed")
+    table_prefix = "bucketed_" + folder.rsplit("-", 1)[-1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rooms, students = layout.bucketed_pair(spark, *_pair(spark, data_dir), folder, buckets, table_prefix)
+    return reports.room_occupancy(rooms, students)
+
+
+# An in-memory Derby database inside the Spark JVM: reachable from every task in
+# local mode and needing no server.  On a cluster, callers pass the URL and
+# credentials of a database the executors can reach.
+def _derby_url(purpose: str) -> str:
+    return f"jdbc:derby:memory:{purpose}_{uuid.uuid4().hex[:12]};create=true"
+
+
+_DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def relational_student_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    url = _derby_url("students")
+    students = tables.students(spark, data_dir)
+    relational_sink.write_table(
+        students, url, "STUDENTS", _DERBY, mode="overwrite", column_types=relational_sink.STUDENT_COLUMN_TYPES
+    )
+    back = relational_source.read_table(spark, url, "STUDENTS", _DERBY)
+    return back.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.col("birthday").cast("date").alias("birthday"),
+        F.col("name").alias("name"),
+        F.col("room").cast("bigint").alias("room"),
+        F.col("sex").alias("sex"),
+    )
+
+
+def relational_room_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    url = _derby_url("rooms")
+    relational_sink.write_table(
+        tables.rooms(spark, data_dir), url, "ROOMS", _DERBY, column_types=relational_sink.ROOM_COLUMN_TYPES
+    )
+    back = relational_source.read_table(spark, url, "ROOMS", _DERBY, column="id", partitions=8)
+    return back.select(F.col("id").cast("bigint").alias("id"), F.col("name").alias("name"))
+
+
+# --- approximate statistics over what arrives ------------------------------------------
+
+
+def approx_distinct_intake_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.distinct_ids(records.valid_student_records(*_intake_args(spark, data_dir)))
+
+
+def approx_busiest_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms named by the most accepted records of each delivery's first-arrived students file."""
+    accepted = _checks(spark, data_dir).accepted_students()
+    return approximate.busiest_keys(accepted.select("room"), "room", k=10)
