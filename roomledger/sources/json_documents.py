@@ -1,0 +1,133 @@
+"""Reading files that are one JSON array of objects each, key by key.
+
+Each document is read whole (a JSON array document cannot be split) and
+parsed by one task; many documents are read in parallel.  A document that is
+not a well-formed array of objects fails as a whole and gives no rows.
+
+Values keep the text they were sent with: a number stays exactly as written
+(``3000017.0`` is not turned into ``3000017``), which Spark's own JSON parsing
+does not preserve, so the per-document parsing is a small pandas UDF around
+Python's json module.  Everything around it (reading, exploding, joining) is
+Spark.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+
+ELEMENTS_TYPE = ArrayType(
+    StructType(
+        [
+            StructField("pos", IntegerType()),
+            StructField("key", StringType()),
+            StructField("json_type", StringType()),
+            StructField("value", StringType()),
+        ]
+    )
+)
+
+
+class _Number(str):
+    """A JSON number literal exactly as written."""
+
+
+class _Object(list):
+    """A JSON object as its (key, value) pairs in written order, repeats kept."""
+
+
+def _reject_constant(name: str):
+    raise ValueError(f"not JSON: {name}")
+
+
+_DECODER = json.JSONDecoder(
+    object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant
+)
+
+
+def _type(v) -> str:
+    if isinstance(v, _Number):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    if v is None:
+        return "null"
+    if isinstance(v, _Object):
+        return "object"
+    return "array"
+
+
+def _compact(v) -> str:
+    """Compact JSON text of a value, numbers as written, no white space outside strings."""
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, str):
+        return json.dumps(v, ensure_ascii=False)
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if v is None:
+        return "null"
+    if isinstance(v, _Object):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v) + "}"
+    return "[" + ",".join(_compact(x) for x in v) + "]"
+
+
+def _text(v) -> str | None:
+    if v is None:
+        return None
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return _compact(v)
+
+
+def document_elements(doc: str) -> list[dict] | None:
+    """One entry per key of each element object, or None when the document is unreadable."""
+    try:
+        value = _DECODER.decode(doc)
+    except ValueError:
+        return None
+    if not isinstance(value, list) or isinstance(value, _Object):
+        return None
+    out = []
+    for pos, element in enumerate(value):
+        if not isinstance(element, _Object):
+            return None
+        last = dict(element)
+        for key, v in last.items():
+            out.append({"pos": pos, "key": key, "json_type": _type(v), "value": _text(v)})
+    return out
+
+
+@F.pandas_udf(ELEMENTS_TYPE)
+def _elements(docs: pd.Series) -> pd.Series:
+    return docs.map(lambda d: None if d is None else document_elements(d))
+
+
+def parse_documents(docs: DataFrame, text: str = "value") -> DataFrame:
+    """Adds ``elements`` (NULL for an unreadable document) to a DataFrame of document texts."""
+    return docs.withColumn("elements", _elements(F.col(text)))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Every document under ``path`` as one row: (source, value)."""
+    return spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source"), "value")
+
+
+def scan(parsed: DataFrame, *keep: str | Column) -> DataFrame:
+    """One row per key of each element of every readable document: keep..., pos, key, json_type, value."""
+    return parsed.where(F.col("elements").isNotNull()).select(*keep, F.inline("elements"))
+
+
+def failed(parsed: DataFrame, *keep: str | Column) -> DataFrame:
+    """The documents that are not a well-formed JSON array of objects."""
+    return parsed.where(F.col("elements").isNull()).select(*keep)
