@@ -335,7 +335,7 @@ def json_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = settings.shared_workspace(spark, "export") + "/youngest_rooms"
     result = _youngest(spark, data_dir)
-    exports.write_xml(result, path, "youngest_rooms")
+    exports.write_xml(result, path, "youngest_rooms", single_document=True)
     return exports.read_xml_elements(spark, path, result.columns)
 
 

@@ -69,10 +69,20 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.schema(schema).json(path)
 
 
-def write_xml(df: DataFrame, path: str, name: str, row_tag: str = "record", rewrite: bool = True) -> None:
+def write_xml(
+    df: DataFrame,
+    path: str,
+    name: str,
+    row_tag: str = "record",
+    rewrite: bool = True,
+    single_document: bool = False,
+) -> None:
     """XML under ``path``: root ``_<name>``, one ``row_tag`` element per row, one child per column.
 
-    An empty result gives the root element alone.
+    Every part file is a complete document.  ``single_document`` writes one
+    document with the rows in result order; it moves the whole result through
+    one task, so it is meant for bounded results such as top-k reports.  An
+    empty result gives the root element alone.
     """
     check_column_names(df, xml=True)
     root = f"_{name}"
@@ -83,7 +93,10 @@ def write_xml(df: DataFrame, path: str, name: str, row_tag: str = "record", rewr
         doc = f"<?xml {XML_DECLARATION}?>\n<{root}/>"
         spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(path)
         return
-    _text_values(df, booleans_as_words=True).write.mode("overwrite").format("xml").options(
+    out = _text_values(df, booleans_as_words=True)
+    if single_document:
+        out = out.coalesce(1)
+    out.write.mode("overwrite").format("xml").options(
         rootTag=root, rowTag=row_tag, declaration=XML_DECLARATION, indent=XML_INDENT, nullValue=XML_NULL
     ).save(path)
 
