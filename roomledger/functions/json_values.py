@@ -107,3 +107,24 @@ def number_form(value: Column) -> Column:
         .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "number")
         .when(kind == "number", "number_point")
     )
+
+
+# A JSON number held as a double prints with an exponent (1.0E10) or a point.
+_DOUBLE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?(E[+-]?[0-9]+)?$"
+
+
+def integer_from(kind: Column, text: Column, value: Column) -> Column:
+    """``integer_value`` from a value's precomputed JSON type and text (see ``json_type``)."""
+    digits = (
+        F.when(kind == "string", F.regexp_extract(text, _INTEGER_TEXT, 1))
+        .when(kind == "number", F.regexp_extract(text, _INTEGER_NUMBER, 1))
+    )
+    as_double = F.try_variant_get(value, "$", "double")
+    from_double = F.when(
+        (kind == "number")
+        & text.contains("E")
+        & (as_double == F.floor(as_double))
+        & (F.abs(as_double) < F.lit(9.223372036854775807e18)),
+        as_double.cast("bigint"),
+    )
+    return F.coalesce(F.when(digits != "", digits.try_cast("bigint")), from_double)

@@ -85,7 +85,7 @@ class DeliveryChecks:
         keys = STUDENT_KEYS if kind == "students" else ROOM_KEYS
         chosen = self._chosen_readable(kind)
         checked = rec.checked_records(records, chosen.select("file_id"), keys).join(chosen, "file_id")
-        texts = [jv.string_value(F.col(f"v_{k}")).alias(k) for k in keys if k not in rec.INTEGER_KEYS]
+        texts = [F.when(F.col(f"t_{k}") == "string", F.col(f"s_{k}")).alias(k) for k in keys if k not in rec.INTEGER_KEYS]
         ints = [k for k in keys if k in rec.INTEGER_KEYS]
         return checked.select("delivery_id", "file_id", "pos", "record", "reasons", *ints, *texts)
 

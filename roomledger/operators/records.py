@@ -25,8 +25,9 @@ _DATE_SHAPE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Adds ``element`` (the record's JSON object as VARIANT) and ``is_object``."""
-    element = jv.single_element(jv.wrapped_parse(F.col("record")))
-    return records.select("file_id", "pos", "record", element.alias("element")).withColumn(
+    wrapped = records.select("file_id", "pos", "record", jv.wrapped_parse(F.col("record")).alias("wrapped"))
+    element = jv.single_element(F.col("wrapped"))
+    return wrapped.select("file_id", "pos", "record", element.alias("element")).withColumn(
         "is_object", F.coalesce(jv.is_object_record(F.col("record"), F.col("element")), F.lit(False))
     )
 
@@ -62,18 +63,19 @@ def readable_files(files: DataFrame, room_records: DataFrame, student_records: D
     return file_integrity(files, room_records, student_records).where("readable").select("file_id")
 
 
-def _reasons(values: dict[str, Column], integers: dict[str, Column], keys: tuple[str, ...]) -> Column:
+def _reasons(keys: tuple[str, ...]) -> Column:
+    """Sorted reasons from the per-key columns ``t_<key>`` (JSON type) and the coerced integers."""
     checks = []
     for k in keys:
-        checks.append(F.when(values[k].isNull(), F.lit(f"missing:{k}")))
+        checks.append(F.when(F.col(f"t_{k}").isNull(), F.lit(f"missing:{k}")))
     for k in keys:
-        if k in integers:
-            bad_type = values[k].isNotNull() & integers[k].isNull()
+        if k in INTEGER_KEYS:
+            bad_type = F.col(f"t_{k}").isNotNull() & F.col(k).isNull()
         else:
-            bad_type = values[k].isNotNull() & (jv.json_type(values[k]) != "string")
+            bad_type = F.col(f"t_{k}").isNotNull() & (F.col(f"t_{k}") != "string")
         checks.append(F.when(bad_type, F.lit(f"type:{k}")))
     if "sex" in keys:
-        sex = jv.string_value(values["sex"])
+        sex = F.when(F.col("t_sex") == "string", F.col("s_sex"))
         checks.append(F.when(sex.isNotNull() & ~sex.isin("M", "F"), F.lit("sex")))
     return F.array_sort(F.array_compact(F.array(*checks)))
 
@@ -81,26 +83,48 @@ def _reasons(values: dict[str, Column], integers: dict[str, Column], keys: tuple
 def checked_records(records: DataFrame, readable: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Records of readable files with their bound fields and reasons for rejection.
 
-    Columns: file_id, pos, record, element, one ``v_<key>`` VARIANT column per
-    expected key, the coerced integers ``id``/``room`` and ``reasons``.
+    Columns: file_id, pos, record, element, and per expected key ``v_<key>``
+    (its VARIANT value), ``t_<key>`` (its JSON type) and ``s_<key>`` (its
+    text); the coerced integers ``id``/``room`` and ``reasons``.  Each value is
+    typed once in its own projection, and every rule reads those columns.
     """
     parsed = parse_records(records.join(readable, "file_id", "left_semi"))
     with_values = parsed.select(
         "file_id", "pos", "record", "element",
         *[jv.field(F.col("element"), k).alias(f"v_{k}") for k in keys],
     )
-    values = {k: F.col(f"v_{k}") for k in keys}
-    with_ints = with_values.select(
-        "*", *[jv.integer_value(values[k]).alias(k) for k in keys if k in INTEGER_KEYS]
+    typed = with_values.select(
+        "*",
+        *[jv.json_type(F.col(f"v_{k}")).alias(f"t_{k}") for k in keys],
+        *[F.try_variant_get(F.col(f"v_{k}"), "$", "string").alias(f"s_{k}") for k in keys],
     )
-    integers = {k: F.col(k) for k in keys if k in INTEGER_KEYS}
-    return with_ints.withColumn("reasons", _reasons(values, integers, keys))
+    with_ints = typed.select(
+        "*",
+        *[
+            jv.integer_from(F.col(f"t_{k}"), F.col(f"s_{k}"), F.col(f"v_{k}")).alias(k)
+            for k in keys
+            if k in INTEGER_KEYS
+        ],
+    )
+    return _settled(with_ints.withColumn("reasons", _reasons(keys)))
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """The same rows, computed once before any later filter.
+
+    Without this, a filter on ``reasons`` is pushed below the projections with
+    every column expanded into its full expression, so each row would parse
+    its JSON text many times over.  Predicates cannot be pushed below a
+    generator's output, so passing the row through a one-element ``inline``
+    keeps every expression evaluated once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def _accepted(checked: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     cols = []
     for k in keys:
-        cols.append(F.col(k) if k in INTEGER_KEYS else jv.string_value(F.col(f"v_{k}")).alias(k))
+        cols.append(F.col(k) if k in INTEGER_KEYS else F.when(F.col(f"t_{k}") == "string", F.col(f"s_{k}")).alias(k))
     return checked.where(F.size("reasons") == 0).select("file_id", "pos", *cols)
 
 
