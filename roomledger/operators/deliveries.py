@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions import json_values as jv
 from roomledger.operators import records as rec
-from roomledger.settings import ROOM_KEYS, ROOM_NAME_LIMIT, STUDENT_KEYS, STUDENT_NAME_LIMIT
+from roomledger.settings import ROOM_KEYS, ROOM_NAME_LIMIT, STUDENT_KEYS, STUDENT_NAME_LIMIT, stored
 
 STUDENT_RULES = ("bad_date", "int_range", "name_length")
 ROOM_RULES = ("int_range", "name_length")
@@ -42,7 +42,7 @@ class DeliveryChecks:
 
     The checks reuse the same checked records several times (skipped counts,
     column rules, keys, references).  ``materialized()`` stores them once with
-    a reliable checkpoint, which spares repeated JSON parsing and keeps every
+    a written table, which spares repeated JSON parsing and keeps every
     later plan short; without it the plans recompute them.
     """
 
@@ -90,15 +90,15 @@ class DeliveryChecks:
         return checked.select("delivery_id", "file_id", "pos", "record", "reasons", *ints, *texts)
 
     def materialized(self) -> "DeliveryChecks":
-        """The same checks over checkpointed file status and checked records."""
-        integrity = self.integrity().checkpoint()
+        """The same checks over stored file status and checked records (see ``settings.stored``)."""
+        integrity = stored(self.integrity(), "file-status")
         with_integrity = replace(self, stored={"integrity": integrity})
         return replace(
             self,
             stored={
                 "integrity": integrity,
-                "rooms": with_integrity.checked("rooms").checkpoint(),
-                "students": with_integrity.checked("students").checkpoint(),
+                "rooms": stored(with_integrity.checked("rooms"), "checked-rooms"),
+                "students": stored(with_integrity.checked("students"), "checked-students"),
             },
         )
 
@@ -265,8 +265,11 @@ class DeliveryChecks:
             sent, "delivery_id"
         )
 
-    def delivery_students(self) -> DataFrame:
-        """Rows each loadable delivery puts in the students table, with delivery_id and sent_at."""
+    def delivery_students(self, loaded: DataFrame | None = None) -> DataFrame:
+        """Rows each loadable delivery puts in the students table, with delivery_id and sent_at.
+
+        ``loaded`` is ``loaded_deliveries()`` when the caller has it stored already.
+        """
         rows = self.accepted_students().select(
             "delivery_id",
             F.col("id32").alias("id"),
@@ -275,14 +278,14 @@ class DeliveryChecks:
             F.col("room32").alias("room"),
             "sex",
         )
-        return rows.join(self.loaded_deliveries(), "delivery_id")
+        return rows.join(self.loaded_deliveries() if loaded is None else loaded, "delivery_id")
 
-    def delivery_rooms(self) -> DataFrame:
+    def delivery_rooms(self, loaded: DataFrame | None = None) -> DataFrame:
         """Rows each loadable delivery puts in the rooms table, with delivery_id and sent_at."""
         rows = self.accepted_rooms().select(
             "delivery_id", F.col("id32").alias("id"), F.col("stored_name").alias("name")
         )
-        return rows.join(self.loaded_deliveries(), "delivery_id")
+        return rows.join(self.loaded_deliveries() if loaded is None else loaded, "delivery_id")
 
 
 def delivery_abort_summary(outcomes: DataFrame) -> DataFrame:

@@ -257,63 +257,69 @@ STUDENT_COLUMNS = ("id", "birthday", "name", "room", "sex")
 ROOM_COLUMNS = ("id", "name")
 
 
-def _student_changes(checks: deliveries.DeliveryChecks) -> DataFrame:
-    return checks.delivery_students().select(
-        F.col("id").cast("bigint").alias("id"), "birthday", "name",
-        F.col("room").cast("bigint").alias("room"), "sex", "delivery_id", "sent_at",
-    )
-
-
-def _room_changes(checks: deliveries.DeliveryChecks) -> DataFrame:
-    return checks.delivery_rooms().select(
-        F.col("id").cast("bigint").alias("id"), "name", "delivery_id", "sent_at"
-    )
-
-
-def _applied_logs(spark: SparkSession, data_dir: str) -> tuple[upsert.ChangeLog, upsert.ChangeLog]:
-    """Change logs of rooms and students with every loadable delivery applied."""
+def _applied_logs(
+    spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("rooms", "students")
+) -> dict[str, upsert.ChangeLog]:
+    """Change logs of the given tables with every loadable delivery applied.
+
+    The load decision of every delivery is computed once and stored, then
+    each table's log takes the rows of the loadable deliveries.
+    """
     checks = _stored_checks(spark, data_dir)
+    loaded = settings.stored(checks.loaded_deliveries(), "loaded-deliveries")
     root = settings.shared_workspace(spark, "upsert")
-    rooms_log = upsert.ChangeLog(spark, f"{root}/rooms_changes")
-    students_log = upsert.ChangeLog(spark, f"{root}/students_changes")
-    rooms_log.apply(_room_changes(checks))
-    students_log.apply(_student_changes(checks))
-    return rooms_log, students_log
+    logs = {}
+    if "rooms" in kinds:
+        logs["rooms"] = upsert.ChangeLog(spark, f"{root}/rooms_changes")
+        logs["rooms"].apply(
+            checks.delivery_rooms(loaded).select(
+                F.col("id").cast("bigint").alias("id"), "name", "delivery_id", "sent_at"
+            )
+        )
+    if "students" in kinds:
+        logs["students"] = upsert.ChangeLog(spark, f"{root}/students_changes")
+        logs["students"].apply(
+            checks.delivery_students(loaded).select(
+                F.col("id").cast("bigint").alias("id"), "birthday", "name",
+                F.col("room").cast("bigint").alias("room"), "sex", "delivery_id", "sent_at",
+            )
+        )
+    return logs
 
 
 def incremental_upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, students_log = _applied_logs(spark, data_dir)
-    return upsert.merged(tables.students(spark, data_dir), students_log.changes(), STUDENT_COLUMNS)
+    log = _applied_logs(spark, data_dir, ("students",))["students"]
+    return upsert.merged(tables.students(spark, data_dir), log.changes(), STUDENT_COLUMNS)
 
 
 def incremental_upsert_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    rooms_log, _ = _applied_logs(spark, data_dir)
-    return upsert.merged(tables.rooms(spark, data_dir), rooms_log.changes(), ROOM_COLUMNS)
+    log = _applied_logs(spark, data_dir, ("rooms",))["rooms"]
+    return upsert.merged(tables.rooms(spark, data_dir), log.changes(), ROOM_COLUMNS)
 
 
 def student_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     students = tables.students(spark, data_dir)
-    _, students_log = _applied_logs(spark, data_dir)
-    return upsert.student_moves(students, upsert.merged(students, students_log.changes(), STUDENT_COLUMNS))
+    log = _applied_logs(spark, data_dir, ("students",))["students"]
+    return upsert.student_moves(students, upsert.merged(students, log.changes(), STUDENT_COLUMNS))
 
 
 def room_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms = tables.rooms(spark, data_dir)
-    rooms_log, _ = _applied_logs(spark, data_dir)
-    return upsert.room_renames(rooms, upsert.merged(rooms, rooms_log.changes(), ROOM_COLUMNS))
+    log = _applied_logs(spark, data_dir, ("rooms",))["rooms"]
+    return upsert.room_renames(rooms, upsert.merged(rooms, log.changes(), ROOM_COLUMNS))
 
 
 def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, students_log = _applied_logs(spark, data_dir)
-    return upsert.version_history(tables.students(spark, data_dir), students_log.changes(), STUDENT_COLUMNS)
+    log = _applied_logs(spark, data_dir, ("students",))["students"]
+    return upsert.version_history(tables.students(spark, data_dir), log.changes(), STUDENT_COLUMNS)
 
 
 def post_upsert_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms, students = _pair(spark, data_dir)
-    rooms_log, students_log = _applied_logs(spark, data_dir)
+    logs = _applied_logs(spark, data_dir)
     return reports.room_occupancy(
-        upsert.merged(rooms, rooms_log.changes(), ROOM_COLUMNS),
-        upsert.merged(students, students_log.changes(), STUDENT_COLUMNS),
+        upsert.merged(rooms, logs["rooms"].changes(), ROOM_COLUMNS),
+        upsert.merged(students, logs["students"].changes(), STUDENT_COLUMNS),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Report date used by the packaged jobs when the caller gives none: the first
 # day after the last delivery window of the shipped data set.
@@ -48,3 +48,15 @@ def shared_workspace(spark: SparkSession, purpose: str) -> str:
             "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
         )
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh shared folder, and read back from there.
+
+    Used where a plan reuses an expensive intermediate result: the result is
+    computed a single time, survives the loss of executors, and later plans
+    start from the stored table instead of the whole lineage.
+    """
+    path = shared_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
