@@ -403,23 +403,36 @@ def bucketed_room_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.room_occupancy(rooms, students)
 
 
-# An in-memory Derby database inside the Spark JVM: reachable from every task in
-# local mode and needing no server.  On a cluster, callers pass the URL and
-# credentials of a database the executors can reach.
-def _derby_url(purpose: str) -> str:
-    return f"jdbc:derby:memory:{purpose}_{uuid.uuid4().hex[:12]};create=true"
-
-
-_DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+def _database(spark: SparkSession, purpose: str) -> tuple[str, dict[str, str]]:
+    """JDBC URL and connection properties of the database the relational jobs use.
+
+    The session settings ``roomledger.jdbc.url``, ``roomledger.jdbc.driver``,
+    ``roomledger.jdbc.user`` and ``roomledger.jdbc.password`` name a database
+    every executor can reach.  Without them, and only on a local master, the
+    jobs use a fresh in-memory Derby database inside the Spark JVM: it needs no
+    server and every task of a local session sees it, but no other process does.
+    """
+    url = spark.conf.get("roomledger.jdbc.url", None)
+    if url:
+        props = {}
+        for key in ("driver", "user", "password"):
+            value = spark.conf.get(f"roomledger.jdbc.{key}", None)
+            if value:
+                props[key] = value
+        return url, props
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set roomledger.jdbc.url to a database the executors can reach")
+    url = f"jdbc:derby:memory:{purpose}_{uuid.uuid4().hex[:12]};create=true"
+    return url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
 def relational_student_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    url = _derby_url("students")
+    url, props = _database(spark, "students")
     students = tables.students(spark, data_dir)
     relational_sink.write_table(
-        students, url, "STUDENTS", _DERBY, mode="overwrite", column_types=relational_sink.STUDENT_COLUMN_TYPES
+        students, url, "STUDENTS", props, mode="overwrite", column_types=relational_sink.STUDENT_COLUMN_TYPES
     )
-    back = relational_source.read_table(spark, url, "STUDENTS", _DERBY)
+    back = relational_source.read_table(spark, url, "STUDENTS", props)
     return back.select(
         F.col("id").cast("bigint").alias("id"),
         F.col("birthday").cast("date").alias("birthday"),
@@ -430,11 +443,11 @@ def relational_student_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relational_room_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    url = _derby_url("rooms")
+    url, props = _database(spark, "rooms")
     relational_sink.write_table(
-        tables.rooms(spark, data_dir), url, "ROOMS", _DERBY, column_types=relational_sink.ROOM_COLUMN_TYPES
+        tables.rooms(spark, data_dir), url, "ROOMS", props, column_types=relational_sink.ROOM_COLUMN_TYPES
     )
-    back = relational_source.read_table(spark, url, "ROOMS", _DERBY, column="id", partitions=8)
+    back = relational_source.read_table(spark, url, "ROOMS", props, column="id", partitions=8)
     return back.select(F.col("id").cast("bigint").alias("id"), F.col("name").alias("name"))
 
 
