@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import settings
-from roomledger.operators import approximate, deliveries, intake, layout, loading, records, reports, upsert
+from roomledger.operators import approximate, deliveries, history, intake, layout, loading, records, reports, upsert
 from roomledger.plans import batch
 from roomledger.sinks import exports
 from roomledger.sinks import relational as relational_sink
@@ -323,6 +323,55 @@ def post_upsert_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _history_moment(*changes: DataFrame | None):
+    """Halfway between the first and the last applied delivery's production, as a scalar subquery."""
+    times = [c.select("sent_at") for c in changes if c is not None]
+    if not times:
+        return F.lit(None).cast("timestamp")
+    sent = times[0]
+    for more in times[1:]:
+        sent = sent.unionByName(more)
+    seconds = F.unix_seconds(F.col("sent_at"))
+    return sent.agg(F.timestamp_seconds(F.call_function("div", F.min(seconds) + F.max(seconds), F.lit(2)))).scalar()
+
+
+def room_occupancy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy halfway through the delivery period, rebuilt from both version histories."""
+    rooms, students = _pair(spark, data_dir)
+    logs = _applied_logs(spark, data_dir)
+    room_changes, student_changes = logs["rooms"].changes(), logs["students"].changes()
+    return history.room_occupancy_as_of(
+        upsert.version_history(rooms, room_changes, ROOM_COLUMNS),
+        upsert.version_history(students, student_changes, STUDENT_COLUMNS),
+        _history_moment(room_changes, student_changes),
+    )
+
+
+def stale_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded students named by no delivery produced in the last ``STALE_AFTER_DAYS`` days before the report date.
+
+    A delivery names a student when an accepted record of its chosen students
+    file carries the student's id, whether or not the delivery loads.
+    """
+    checks = _stored_checks(spark, data_dir)
+    sent = checks.files.groupBy("delivery_id").agg(F.min("sent_at").alias("sent_at"))
+    mentions = checks.accepted_students().select("delivery_id", F.col("id32").alias("id")).where(
+        F.col("id").isNotNull()
+    ).join(sent, "delivery_id")
+    since = AS_OF - _dt.timedelta(days=settings.STALE_AFTER_DAYS)
+    return history.stale_students(tables.students(spark, data_dir), mentions, since)
+
+
+def delivery_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each loadable delivery would add or change in the loaded tables, before any write."""
+    checks = _stored_checks(spark, data_dir)
+    loaded = settings.stored(checks.loaded_deliveries(), "loaded-deliveries")
+    rooms, students = _pair(spark, data_dir)
+    return history.delivery_change_preview(
+        loaded, checks.delivery_students(loaded), checks.delivery_rooms(loaded), students, rooms
+    )
+
+
 # --- report outputs and the report batch ----------------------------------------------
 
 EXPORTED_REPORT_SCHEMA = "id bigint, name string, count bigint, Avg_age string"

@@ -19,6 +19,10 @@ STUDENT_NAME_LIMIT = 30
 # delivery was produced.
 LATE_AFTER_HOURS = 48
 
+# A loaded student counts as stale when no delivery produced in this many days
+# before the report date names them.
+STALE_AFTER_DAYS = 90
+
 # Keys, in the order a by-position reader expects them.
 ROOM_KEYS = ("id", "name")
 STUDENT_KEYS = ("birthday", "id", "name", "room", "sex")
