@@ -146,3 +146,44 @@ def delivery_change_preview(
         .join(room_counts, "delivery_id", "left")
         .select("delivery_id", *[F.coalesce(c, zero).alias(c) for c in student_cols + room_cols])
     )
+
+
+def room_occupancy_changes(rooms: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per room, its students before and after a merge and how many moved in or out.
+
+    ``before`` and ``after`` are student tables (id, room).  A student who
+    changes room leaves the old one and enters the new one; a student present
+    only afterwards enters, one present only before leaves.  Rooms with no
+    student on either side are left out.
+
+    Columns: id, name, before, after, moved_in, moved_out.  One join on id
+    pairs each student's two rooms; each pair becomes at most two signed rows
+    that are summed per room with map-side combining, so a room holding a
+    third of all students is one partial row per task.
+    """
+    paired = before.select(F.col("id").cast("bigint").alias("id"), F.col("room").cast("bigint").alias("old_room")).join(
+        after.select(F.col("id").cast("bigint").alias("id"), F.col("room").cast("bigint").alias("new_room")), "id", "full"
+    )
+    moved = ~F.col("old_room").eqNullSafe(F.col("new_room"))
+    sides = F.array(
+        F.struct(F.col("old_room").alias("room"), F.lit(1).alias("was"), F.lit(0).alias("is"),
+                 F.lit(0).alias("entered"), moved.cast("int").alias("left")),
+        F.struct(F.col("new_room").alias("room"), F.lit(0).alias("was"), F.lit(1).alias("is"),
+                 moved.cast("int").alias("entered"), F.lit(0).alias("left")),
+    )
+    per_room = (
+        paired.select(F.inline(sides))
+        .where(F.col("room").isNotNull())
+        .groupBy("room")
+        .agg(
+            F.sum("was").cast("bigint").alias("before"),
+            F.sum("is").cast("bigint").alias("after"),
+            F.sum("entered").cast("bigint").alias("moved_in"),
+            F.sum("left").cast("bigint").alias("moved_out"),
+        )
+    )
+    return (
+        rooms.select(F.col("id").cast("bigint").alias("id"), "name")
+        .join(per_room, F.col("id") == F.col("room"))
+        .select("id", "name", "before", "after", "moved_in", "moved_out")
+    )

@@ -323,6 +323,15 @@ def post_upsert_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def room_occupancy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students per room before and after merging every loadable delivery, with moves in and out."""
+    rooms, students = _pair(spark, data_dir)
+    logs = _applied_logs(spark, data_dir)
+    merged_rooms = upsert.merged(rooms, logs["rooms"].changes(), ROOM_COLUMNS)
+    merged_students = upsert.merged(students, logs["students"].changes(), STUDENT_COLUMNS)
+    return history.room_occupancy_changes(merged_rooms, students, merged_students)
+
+
 def _history_moment(*changes: DataFrame | None):
     """Halfway between the first and the last applied delivery's production, as a scalar subquery."""
     times = [c.select("sent_at") for c in changes if c is not None]

@@ -127,3 +127,29 @@ def test_change_preview_counts_added_changed_and_unchanged_rows(spark):
         row = got[delivery]
         assert all(row[k] == expected.get(k, 0) for k in row if k != "delivery_id"), (delivery, row)
     assert got[5]["students_changed"] == 2 and got[5]["rooms_renamed"] == 1 and got[7]["students"] == 0
+
+
+def test_occupancy_changes_count_moves_in_and_out(spark):
+    rooms_rows = [(1, "A"), (2, "B"), (3, "C"), (4, "never used")]
+    before_rows = [(10, 1), (11, 1), (12, 2), (13, 3)]
+    # 10 moves 1 -> 2, 11 stays, 12 leaves the table, 14 is new in room 3, 15 names a room not in rooms.
+    after_rows = [(10, 2), (11, 1), (13, 3), (14, 3), (15, 9)]
+    got = sorted(
+        tuple(r)
+        for r in history.room_occupancy_changes(
+            spark.createDataFrame(rooms_rows, "id bigint, name string"),
+            spark.createDataFrame(before_rows, "id bigint, room bigint"),
+            spark.createDataFrame(after_rows, "id bigint, room bigint"),
+        ).collect()
+    )
+    old, new = dict(before_rows), dict(after_rows)
+    expected = []
+    for rid, name in rooms_rows:
+        b = sum(1 for r in old.values() if r == rid)
+        a = sum(1 for r in new.values() if r == rid)
+        moved_in = sum(1 for i, r in new.items() if r == rid and old.get(i) != rid)
+        moved_out = sum(1 for i, r in old.items() if r == rid and new.get(i) != rid)
+        if b or a:
+            expected.append((rid, name, b, a, moved_in, moved_out))
+    assert got == sorted(expected)
+    assert got[1] == (2, "B", 1, 1, 1, 1)
