@@ -41,3 +41,20 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(birthday), GreaterThan(birthday" in plan
     assert "room" not in plan.split("ReadSchema:")[1].split(">")[0]
+
+
+def test_history_reports_aggregate_without_python(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from roomledger.operators import history
+
+    students = tables.students(spark, small_dir)
+    mentions = students.select("id", F.lit("2026-01-01").cast("timestamp").alias("sent_at"))
+    stale = history.stale_students(students, mentions, "2026-02-01")
+    optimized = stale._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.index("Aggregate") > optimized.index("Join")
+    moved = history.room_occupancy_changes(tables.rooms(spark, small_dir), students, students)
+    plan = _plan(moved)
+    assert "Python" not in plan and "Python" not in _plan(stale)
+    assert "HashAggregate" in plan and "partial_sum" in plan
+    assert moved.where("moved_in > 0 OR moved_out > 0").count() == 0
