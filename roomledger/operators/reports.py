@@ -191,7 +191,12 @@ _EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 
 def shared_room_names(rooms: DataFrame) -> DataFrame:
-    """Name keys (trimmed, lower-cased) held by two or more rooms, with their ids."""
+    """Name keys (trimmed, lower-cased) held by two or more rooms, with their ids.
+
+    The ids of a key are part of the result, so a key's row is as long as its
+    list of rooms.  Lists are built per task first and merged per key; the
+    input is the rooms table, the small parent side, never the students.
+    """
     keyed = rooms.select(F.lower(F.regexp_replace("name", _EDGE_SPACE, "")).alias("name_key"), "id")
     return (
         keyed.groupBy("name_key")
