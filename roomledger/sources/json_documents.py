@@ -9,17 +9,24 @@ Values keep the text they were sent with: a number stays exactly as written
 does not preserve, so the per-document parsing is a small pandas UDF around
 Python's json module.  Everything around it (reading, exploding, joining) is
 Spark.
+
+The module is pickled by value: its UDF and helpers travel with each task, so
+executors need pandas and PySpark but not this package installed.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELEMENTS_TYPE = ArrayType(
     StructType(
         [
@@ -44,9 +51,11 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(
-    object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant
-)
+def _decoder() -> json.JSONDecoder:
+    """A decoder keeping numbers as written and objects as ordered pairs."""
+    return json.JSONDecoder(
+        object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant
+    )
 
 
 def _type(v) -> str:
@@ -90,10 +99,10 @@ def _text(v) -> str | None:
     return _compact(v)
 
 
-def document_elements(doc: str) -> list[dict] | None:
+def document_elements(doc: str, decoder: json.JSONDecoder | None = None) -> list[dict] | None:
     """One entry per key of each element object, or None when the document is unreadable."""
     try:
-        value = _DECODER.decode(doc)
+        value = (decoder or _decoder()).decode(doc)
     except ValueError:
         return None
     if not isinstance(value, list) or isinstance(value, _Object):
@@ -110,7 +119,8 @@ def document_elements(doc: str) -> list[dict] | None:
 
 @F.pandas_udf(ELEMENTS_TYPE)
 def _elements(docs: pd.Series) -> pd.Series:
-    return docs.map(lambda d: None if d is None else document_elements(d))
+    decoder = _decoder()
+    return docs.map(lambda d: None if d is None else document_elements(d, decoder))
 
 
 def parse_documents(docs: DataFrame, text: str = "value") -> DataFrame:
