@@ -84,22 +84,36 @@ class DeliveryChecks:
         records = self.student_records if kind == "students" else self.room_records
         keys = STUDENT_KEYS if kind == "students" else ROOM_KEYS
         chosen = self._chosen_readable(kind)
-        checked = rec.checked_records(records, chosen.select("file_id"), keys).join(chosen, "file_id")
+        if self.stored and f"all_{kind}" in self.stored:
+            checked = self.stored[f"all_{kind}"].join(chosen, "file_id")
+        else:
+            checked = rec.checked_records(records, chosen.select("file_id"), keys).join(chosen, "file_id")
         texts = [F.when(F.col(f"t_{k}") == "string", F.col(f"s_{k}")).alias(k) for k in keys if k not in rec.INTEGER_KEYS]
         ints = [k for k in keys if k in rec.INTEGER_KEYS]
         return checked.select("delivery_id", "file_id", "pos", "record", "reasons", *ints, *texts)
 
     def materialized(self) -> "DeliveryChecks":
-        """The same checks over stored file status and checked records (see ``settings.stored``)."""
-        integrity = stored(self.integrity(), "file-status")
-        with_integrity = replace(self, stored={"integrity": integrity})
+        """The same checks with every record parsed and checked once, over stored tables.
+
+        The rule columns of every received record, readable file or not, are
+        written once (see ``settings.stored``).  File status is an aggregate
+        of that table, and the checked records of each delivery's chosen
+        readable files are that table joined to the chosen files, which are
+        one small row per delivery and kind.  No later plan parses JSON again.
+        """
+        def rule_columns(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+            texts = [c for k in keys if k not in rec.INTEGER_KEYS for c in (f"t_{k}", f"s_{k}")]
+            ints = [k for k in keys if k in rec.INTEGER_KEYS]
+            checked = rec.checked_records(records, None, keys)
+            return checked.select("file_id", "pos", "record", "is_object", "reasons", *ints, *texts)
+
+        all_rooms = stored(rule_columns(self.room_records, ROOM_KEYS), "record-checks-rooms")
+        all_students = stored(rule_columns(self.student_records, STUDENT_KEYS), "record-checks-students")
+        integrity = stored(rec.file_status(self.files, all_rooms, all_students), "file-status")
+        base = replace(self, stored={"integrity": integrity, "all_rooms": all_rooms, "all_students": all_students})
         return replace(
             self,
-            stored={
-                "integrity": integrity,
-                "rooms": stored(with_integrity.checked("rooms"), "checked-rooms"),
-                "students": stored(with_integrity.checked("students"), "checked-students"),
-            },
+            stored={"integrity": integrity, "rooms": base.checked("rooms"), "students": base.checked("students")},
         )
 
     def accepted_students(self) -> DataFrame:

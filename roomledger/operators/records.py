@@ -37,15 +37,19 @@ def file_integrity(files: DataFrame, room_records: DataFrame, student_records: D
 
     A file with no records is the empty array: readable, 0 elements.
     """
-    def per_file(records: DataFrame, kind: str) -> DataFrame:
+    return file_status(files, parse_records(room_records), parse_records(student_records))
+
+
+def file_status(files: DataFrame, parsed_rooms: DataFrame, parsed_students: DataFrame) -> DataFrame:
+    """``file_integrity`` from records already parsed (any frame with file_id and is_object)."""
+    def per_file(parsed: DataFrame, kind: str) -> DataFrame:
         return (
-            parse_records(records)
-            .groupBy("file_id")
+            parsed.groupBy("file_id")
             .agg(F.count(F.lit(1)).alias("elements"), F.bool_and("is_object").alias("readable"))
             .withColumn("kind", F.lit(kind))
         )
 
-    stats = per_file(room_records, "rooms").unionByName(per_file(student_records, "students"))
+    stats = per_file(parsed_rooms, "rooms").unionByName(per_file(parsed_students, "students"))
     return (
         files.select("file_id", "kind")
         .join(stats, ["file_id", "kind"], "left")
@@ -80,17 +84,22 @@ def _reasons(keys: tuple[str, ...]) -> Column:
     return F.array_sort(F.array_compact(F.array(*checks)))
 
 
-def checked_records(records: DataFrame, readable: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def checked_records(records: DataFrame, readable: DataFrame | None, keys: tuple[str, ...]) -> DataFrame:
     """Records of readable files with their bound fields and reasons for rejection.
 
-    Columns: file_id, pos, record, element, and per expected key ``v_<key>``
+    ``readable`` holds the file_id of the files to check; None checks every
+    record, readable file or not (callers then keep the readable files).
+
+    Columns: file_id, pos, record, element, is_object, and per expected key ``v_<key>``
     (its VARIANT value), ``t_<key>`` (its JSON type) and ``s_<key>`` (its
     text); the coerced integers ``id``/``room`` and ``reasons``.  Each value is
     typed once in its own projection, and every rule reads those columns.
     """
-    parsed = parse_records(records.join(readable, "file_id", "left_semi"))
+    if readable is not None:
+        records = records.join(readable, "file_id", "left_semi")
+    parsed = parse_records(records)
     with_values = parsed.select(
-        "file_id", "pos", "record", "element",
+        "file_id", "pos", "record", "element", "is_object",
         *[jv.field(F.col("element"), k).alias(f"v_{k}") for k in keys],
     )
     typed = with_values.select(
