@@ -58,3 +58,16 @@ def test_history_reports_aggregate_without_python(spark, small_dir):
     assert "Python" not in plan and "Python" not in _plan(stale)
     assert "HashAggregate" in plan and "partial_sum" in plan
     assert moved.where("moved_in > 0 OR moved_out > 0").count() == 0
+
+
+def test_stored_checks_parse_no_json_later(spark, small_dir):
+    from roomledger import settings
+    from roomledger.operators import deliveries
+
+    settings.enable_json_rules(spark)
+    intake = tables.intake(spark, small_dir)
+    checks = deliveries.DeliveryChecks(intake.files, intake.room_records, intake.student_records)
+    assert "parseJson" in _plan(checks.load_outcomes())
+    stored = checks.materialized()
+    for df in (stored.load_outcomes(), stored.delivery_students(), stored.foreign_key_violations()):
+        assert "parseJson" not in _plan(df)
