@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.text import WordHasher, letter_digit_bytes, shingles, text_bytes
+from roomledger.llm.text import WordHasher, letter_digit_bytes, shingles
 from roomledger.settings import stored
 from roomledger.sources.tables import read_table
 
@@ -71,8 +71,8 @@ def _window_table(benchmark: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(letter_digit_bytes())
         for batch in batches:
-            for item, raw in zip(batch["item_id"].to_pylist(), text_bytes(batch["text"]), strict=True):
-                words = hasher.words(raw).view(np.int64)
+            for item, words in zip(batch["item_id"].to_pylist(), hasher.texts(batch["text"]), strict=True):
+                words = words.view(np.int64)
                 size = min(length, len(words))
                 rows = np.lib.stride_tricks.sliding_window_view(words, size) if size else []
                 yield pa.RecordBatch.from_pydict(
@@ -91,8 +91,8 @@ def _shingle_counts(documents: DataFrame, wanted: np.ndarray) -> np.ndarray:
         known, hasher = shared.value, WordHasher(letter_digit_bytes())
         total = np.zeros(len(known), dtype=np.int64)
         for batch in batches:
-            for raw in text_bytes(batch["text"]):
-                have = shingles(hasher.words(raw), SHINGLE)
+            for words in hasher.texts(batch["text"]):
+                have = shingles(words, SHINGLE)
                 at = np.minimum(np.searchsorted(known, have), len(known) - 1)
                 total[np.unique(at[known[at] == have])] += 1
         seen = np.flatnonzero(total)
@@ -129,8 +129,7 @@ def _scanner(index) -> Callable:
         kind = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.int64()))])
         for texts in batches:
             out = []
-            for raw in text_bytes(texts):
-                words = hasher.words(raw)
+            for words in hasher.texts(texts):
                 row = {"n_words": len(words), "hits": [], "items": []}
                 if windows and len(words):
                     start, which = windows.matches(words)

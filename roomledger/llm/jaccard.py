@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
-from roomledger.llm.text import WordHasher, mix, non_space_bytes, shingles, text_bytes
+from roomledger.llm.text import WordHasher, mix, non_space_bytes, shingles
 from roomledger.settings import stored
 from roomledger.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def _common_shingles(documents: DataFrame, length: int) -> tuple[np.ndarray, np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(non_space_bytes())
         for batch in batches:
-            sets = [np.unique(shingles(hasher.words(raw), length)) for raw in text_bytes(batch["text"])]
+            sets = [np.unique(shingles(words, length)) for words in hasher.texts(batch["text"])]
             seen, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
             often = times >= max(2, len(sets) // 2500)
             yield pa.RecordBatch.from_pydict({"shingle": seen[often].view(np.int64), "n": times[often].astype(np.int64)})
@@ -67,8 +67,8 @@ def _shingle_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
         hasher, (known, times) = WordHasher(non_space_bytes()), common.value
         for batch in batches:
             sizes, digests, rare = [], [], []
-            for raw in text_bytes(batch["text"]):
-                have = np.unique(shingles(hasher.words(raw), length))
+            for words in hasher.texts(batch["text"]):
+                have = np.unique(shingles(words, length))
                 sizes.append(len(have))
                 digests.append(set_digest(have))
                 need = len(have) - -(-percent * len(have) // 100) + 1 if len(have) else 0
@@ -95,7 +95,7 @@ def _pack(members: DataFrame, documents: DataFrame, length: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(non_space_bytes())
         for batch in batches:
-            have = [np.unique(shingles(hasher.words(raw), length)) for raw in text_bytes(batch["text"])]
+            have = [np.unique(shingles(words, length)) for words in hasher.texts(batch["text"])]
             keep = [set_digest(h) == d for h, d in zip(have, batch["digest"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_pydict(
                 {"grp": batch["grp"], "doc_id": batch["doc_id"], "tokens": pa.array([h.tobytes() if k else None for h, k in zip(have, keep, strict=True)], pa.binary())}

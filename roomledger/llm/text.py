@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType
 
 _SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _BASE = 0x9E3779B97F4A7C15
+_TOGETHER = 1 << 17
 
 
 def non_space_bytes() -> np.ndarray:
@@ -63,17 +64,18 @@ class WordHasher:
 
     def spans(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end byte of each word."""
-        inside = np.frombuffer(b"\0" + raw.tobytes().translate(self.inside) + b"\0", dtype=np.uint8)
+        inside = np.frombuffer(b"\0" + bytes(raw).translate(self.inside) + b"\0", dtype=np.uint8)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         return edges[::2], edges[1::2]
 
-    def words(self, raw: np.ndarray | None) -> np.ndarray:
+    def words(self, raw: np.ndarray | bytes | None) -> np.ndarray:
         """One hash per word, in text order."""
-        if raw is None or not len(raw):
-            return np.zeros(0, dtype=np.uint64)
+        return self._hash(raw)[0] if raw is not None and len(raw) else np.zeros(0, dtype=np.uint64)
+
+    def _hash(self, raw: np.ndarray | bytes) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = self.spans(raw)
         # Eight bytes from every place of the text, read as one number.
-        eights = np.ndarray(len(raw), dtype="<u8", buffer=raw.tobytes().lower() + bytes(8), strides=(1,))
+        eights = np.ndarray(len(raw), dtype="<u8", buffer=bytes(raw).lower() + bytes(8), strides=(1,))
         left = ends - starts
         result = mix((eights[starts] & self.masks[np.minimum(left, 8)]) + left.astype(np.uint64) * np.uint64(_BASE))
         long, done = np.flatnonzero(left > 8), 8
@@ -82,7 +84,28 @@ class WordHasher:
             result[long] = mix(result[long] * np.uint64(_BASE) + part)
             done += 8
             long = long[left[long] > done]
-        return result
+        return result, starts
+
+    def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The word hashes of each text of a column; none for null.
+
+        Neighbouring texts are hashed together, which spares short ones most of their overhead.
+        """
+        held, size = [], 0
+        for raw in text_bytes(column):
+            held.append(b"" if raw is None else raw.tobytes())
+            size += len(held[-1])
+            if size >= _TOGETHER:
+                yield from self._several(held)
+                held, size = [], 0
+        yield from self._several(held)
+
+    def _several(self, texts: list[bytes]) -> list[np.ndarray]:
+        if not texts:
+            return []
+        words, starts = self._hash(b"\n".join(texts) + b"\n")
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        return np.split(words, np.searchsorted(starts, ends[:-1]))
 
 
 @F.arrow_udf(LongType())
