@@ -8,6 +8,7 @@ Hashes depend only on the bytes, so they agree between tasks and runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql.types import LongType
 _SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _BASE = 0x9E3779B97F4A7C15
 _TOGETHER = 1 << 17
+#: Keeps the first k bytes of a number read from text.
+MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
 
 
 def non_space_bytes() -> np.ndarray:
@@ -34,6 +37,13 @@ def letter_digit_bytes() -> np.ndarray:
     return allowed
 
 
+def letter_bytes() -> np.ndarray:
+    """Bytes of words made of ASCII letters and all non-ASCII characters."""
+    allowed = letter_digit_bytes()
+    allowed[0x30:0x3A] = False
+    return allowed
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -55,57 +65,75 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray | None]:
         yield raw[ends[i] : ends[i + 1]] if known else None
 
 
+@dataclass
+class Words:
+    """The words of neighbouring texts."""
+
+    text: bytes  # lower case, each text followed by a line break, eight zero bytes at the end
+    starts: np.ndarray  # first byte of each word
+    ends: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray  # the word that each text begins with, and how many words there are
+
+    def eights(self) -> np.ndarray:
+        """Eight bytes from every place of the text, read as one number."""
+        return np.ndarray(len(self.text) - 8, dtype="<u8", buffer=self.text, strides=(1,))
+
+    def heads(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes, at most eight, of each word as a number."""
+        return self.eights()[self.starts] & MASKS[np.minimum(self.ends - self.starts, size)]
+
+
 class WordHasher:
-    """Hashes the words of one text at a time."""
+    """Hashes the words of texts; words of more than ``longest`` bytes are cut into several."""
 
-    def __init__(self, allowed: np.ndarray):
-        self.inside = allowed.astype(np.uint8).tobytes()
-        self.masks = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
+    def __init__(self, allowed: np.ndarray, longest: int | None = None):
+        self.inside, self.longest = allowed.astype(np.uint8).tobytes(), longest
 
-    def spans(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Start and end byte of each word."""
-        inside = np.frombuffer(b"\0" + bytes(raw).translate(self.inside) + b"\0", dtype=np.uint8)
+        inside = np.frombuffer(b"\0" + raw.translate(self.inside) + b"\0", dtype=np.uint8)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        return edges[::2], edges[1::2]
-
-    def words(self, raw: np.ndarray | bytes | None) -> np.ndarray:
-        """One hash per word, in text order."""
-        return self._hash(raw)[0] if raw is not None and len(raw) else np.zeros(0, dtype=np.uint64)
-
-    def _hash(self, raw: np.ndarray | bytes) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = edges[::2], edges[1::2]
+        if self.longest and len(starts) and (ends - starts).max() > self.longest:
+            parts = -(-(ends - starts) // self.longest)
+            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            starts = np.repeat(starts, parts) + nth * self.longest
+            ends = np.minimum(np.repeat(ends, parts), starts + self.longest)
+        return starts, ends
+
+    def _hashed(self, texts: list[bytes]) -> Words:
+        raw = b"\n".join(texts) + b"\n"
         starts, ends = self.spans(raw)
-        # Eight bytes from every place of the text, read as one number.
-        eights = np.ndarray(len(raw), dtype="<u8", buffer=bytes(raw).lower() + bytes(8), strides=(1,))
-        left = ends - starts
-        result = mix((eights[starts] & self.masks[np.minimum(left, 8)]) + left.astype(np.uint64) * np.uint64(_BASE))
+        found = Words(raw.lower() + bytes(8), starts, ends, starts, starts)
+        eights, left = found.eights(), ends - starts
+        result = mix((eights[starts] & MASKS[np.minimum(left, 8)]) + left.astype(np.uint64) * np.uint64(_BASE))
         long, done = np.flatnonzero(left > 8), 8
         while len(long):
-            part = eights[starts[long] + done] & self.masks[np.minimum(left[long] - done, 8)]
+            part = eights[starts[long] + done] & MASKS[np.minimum(left[long] - done, 8)]
             result[long] = mix(result[long] * np.uint64(_BASE) + part)
             done += 8
             long = long[left[long] > done]
-        return result, starts
+        begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+        found.hashes, found.first = result, np.searchsorted(starts, begins)
+        return found
 
-    def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
-        """The word hashes of each text of a column; none for null.
-
-        Neighbouring texts are hashed together, which spares short ones most of their overhead.
-        """
+    def blocks(self, column: pa.Array) -> Iterator[Words]:
+        """The words of a column, several neighbouring texts at a time; a null text has none."""
         held, size = [], 0
         for raw in text_bytes(column):
             held.append(b"" if raw is None else raw.tobytes())
             size += len(held[-1])
             if size >= _TOGETHER:
-                yield from self._several(held)
+                yield self._hashed(held)
                 held, size = [], 0
-        yield from self._several(held)
-
-    def _several(self, texts: list[bytes]) -> list[np.ndarray]:
-        if not texts:
-            return []
-        words, starts = self._hash(b"\n".join(texts) + b"\n")
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        return np.split(words, np.searchsorted(starts, ends[:-1]))
+        if held:
+            yield self._hashed(held)
+
+    def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The word hashes of each text of a column; none for null."""
+        for block in self.blocks(column):
+            yield from np.split(block.hashes, block.first[1:-1])
 
 
 @F.arrow_udf(LongType())
