@@ -69,7 +69,8 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray | None]:
 class Words:
     """The words of neighbouring texts."""
 
-    text: bytes  # lower case, each text followed by a line break, eight zero bytes at the end
+    raw: bytes  # each text followed by a line break
+    text: bytes  # the same in lower case, eight zero bytes at the end
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray
     hashes: np.ndarray
@@ -105,7 +106,7 @@ class WordHasher:
     def _hashed(self, texts: list[bytes]) -> Words:
         raw = b"\n".join(texts) + b"\n"
         starts, ends = self.spans(raw)
-        found = Words(raw.lower() + bytes(8), starts, ends, starts, starts)
+        found = Words(raw, raw.lower() + bytes(8), starts, ends, starts, starts)
         eights, left = found.eights(), ends - starts
         result = mix((eights[starts] & MASKS[np.minimum(left, 8)]) + left.astype(np.uint64) * np.uint64(_BASE))
         long, done = np.flatnonzero(left > 8), 8
