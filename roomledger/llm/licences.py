@@ -120,7 +120,8 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     digests = _units(known, "license").where("line = 0").select("license", _canonical(F.col("words")).alias("words")).where("words <> ''")
     digests = digests.select("license", F.substring("words", 1, 4).alias("letters"), F.sha2("words", 256).alias("digest")).distinct()
     # Few lines begin like a licence; only those are spelled out and digested.
-    begun = _units(documents, "doc_id").withColumn("letters", _first_letters(F.col("words"))).join(F.broadcast(digests.select("letters").distinct()), "letters", "left_semi")
+    letters = [r["letters"] for r in digests.select("letters").distinct().collect()]
+    begun = _units(documents, "doc_id").where(_first_letters(F.col("words")).isin(letters))
     found = begun.select("doc_id", "line", F.sha2(_canonical(F.col("words")), 256).alias("digest"))
     return found.join(digests.select("license", "digest"), "digest").select("doc_id", "line", "license")
 
