@@ -4,14 +4,14 @@ The join is exact and never lists the pairs of a large group of copies:
 
 1. Documents with equal shingle sets count as one.
 2. Two similar sets must share one of the rarest shingles of each.  Documents
-   are put into groups by such shared shingles, and a group is kept small by
-   dealing a larger one out over several.
-3. A group is stored with the union of its members' shingles.  Groups that
-   share a rare shingle are compared: the overlap of a document with the union
-   bounds its overlap with every member, and only documents that pass this
-   bound are compared with the members.
-4. A pair of groups gives links that keep together what is linked, not all its
-   links, and connected components follow from those.
+   are put into groups by such shared shingles, and a large group is dealt out
+   over several.  The members of a group are compared with each other.
+3. What was dealt out is brought together again through one document of each
+   class found so far, so a large group of copies soon is one class.
+4. Documents that share a rare shingle but are not in one class may still be
+   similar.  Each visits the groups of the others.  A group is stored with the
+   union of its members' shingles; a visitor's overlap with the union bounds its
+   overlap with every member, and only groups that pass this bound are opened.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SHINGLE = 4
 PERCENT = 85
 #: Shingles in a group's members, together, above which it is dealt out.
 GROUP_SHINGLES = 60_000
+#: Documents that visit a group together, about.
+VISITORS = 64
 #: Frequent shingles whose order by frequency is known to every task.
 FREQUENT = 1 << 19
 
@@ -89,104 +91,168 @@ def set_digest(have: np.ndarray) -> bytes:
     return np.array([have.sum(dtype=np.uint64), mix(have + np.uint64(1)).sum(dtype=np.uint64)]).tobytes()
 
 
-def _pack(members: DataFrame, documents: DataFrame, length: int) -> DataFrame:
-    """Groups ``(grp, ids, sizes, places, tokens)``: a group's token union, and which of it each member holds."""
+class _Classes:
+    """Joins ids into classes, each named by its smallest."""
+
+    def __init__(self):
+        self.leader: dict[int, int] = {}
+
+    def of(self, x: int) -> int:
+        while (y := self.leader.get(x, x)) != x:
+            self.leader[x] = self.leader.get(y, y)
+            x = y
+        return x
+
+    def join(self, x: int, y: int) -> bool:
+        """Whether the two were apart."""
+        x, y = sorted((self.of(x), self.of(y)))
+        self.leader[y] = x
+        return x != y
+
+
+def _incidence(sizes: np.ndarray, column: np.ndarray, width: int) -> np.ndarray:
+    """Members by shingles: 1 where a member, by its size, holds the shingle of a column; -1 stands for none."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    matrix = np.zeros((len(sizes), width), dtype=np.float32)
+    matrix[row[column >= 0], column[column >= 0]] = 1
+    return matrix
+
+
+def _similar(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, percent: int) -> np.ndarray:
+    both = np.rint(left @ right.T).astype(np.int64)
+    return 100 * both >= percent * (n_left[:, None] + n_right[None, :] - both)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(non_space_bytes())
-        for batch in batches:
-            have = [np.unique(shingles(words, length)) for words in hasher.texts(batch["text"])]
-            keep = [set_digest(h) == d for h, d in zip(have, batch["digest"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_pydict(
-                {"grp": batch["grp"], "doc_id": batch["doc_id"], "tokens": pa.array([h.tobytes() if k else None for h, k in zip(have, keep, strict=True)], pa.binary())}
-            )
+
+def _pack(members: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """Groups ``(grp, ids, classes, sizes, places, tokens)``.
+
+    ``tokens`` is the union of the members' shingles and ``places`` says which
+    of them each member holds.  ``classes`` names the smallest member that links
+    lead to inside the group.
+    """
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(non_space_bytes())
         for batch in batches:
-            for group, rows in zip(batch["grp"].to_pylist(), batch["members"], strict=True):
-                ids, sets = zip(*((r["doc_id"], np.frombuffer(r["tokens"], dtype=np.uint64)) for r in rows.as_py()), strict=True)
-                union, places = np.unique(np.concatenate(sets), return_inverse=True)
+            for group, rows in zip(batch["grp"], batch["members"], strict=True):
+                have = [np.unique(shingles(words, length)) for words in hasher.texts(rows.values.field("text"))]
+                wanted, named = rows.values.field("digest").to_pylist(), rows.values.field("doc_id").to_pylist()
+                held = {i: h for i, h, d in zip(named, have, wanted, strict=True) if set_digest(h) == d}
+                ids = np.array(sorted(held))
+                sizes = np.array([len(held[i]) for i in ids.tolist()])
+                union, places = np.unique(np.concatenate([held[i] for i in ids.tolist()]), return_inverse=True)
+                classes = _Classes()
+                if len(ids) > 1:
+                    shared = np.bincount(places) > 1
+                    column = np.where(shared, np.cumsum(shared) - 1, -1)[places]
+                    matrix = _incidence(sizes, column, int(shared.sum()))
+                    for i, j in zip(*np.nonzero(np.triu(_similar(matrix, matrix, sizes, sizes, percent), 1)), strict=True):
+                        classes.join(int(ids[i]), int(ids[j]))
+                kind = np.uint16 if len(union) < 1 << 16 else np.uint32
                 yield pa.RecordBatch.from_pydict(
-                    {"grp": [group], "ids": pa.array([ids], pa.list_(pa.int64())), "sizes": pa.array([[len(x) for x in sets]], pa.list_(pa.int32())),
-                     "places": pa.array([places.astype(np.int32).tobytes()], pa.binary()), "tokens": pa.array([union.tobytes()], pa.binary())}
+                    {"grp": [group.as_py()], "ids": pa.array([ids], pa.list_(pa.int64())), "classes": pa.array([[classes.of(i) for i in ids.tolist()]], pa.list_(pa.int64())),
+                     "sizes": pa.array([sizes], pa.list_(pa.int32())), "places": pa.array([places.astype(kind).tobytes()], pa.binary()), "tokens": pa.array([union.tobytes()], pa.binary())}
                 )
 
-    texts = documents.join(members, "doc_id").select("grp", "doc_id", "text", "digest")
-    listed = texts.mapInArrow(sets, "grp long, doc_id long, tokens binary").where("tokens is not null")
-    grouped = listed.groupBy("grp").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("members"))
-    return grouped.mapInArrow(unite, "grp long, ids array<long>, sizes array<int>, places binary, tokens binary")
+    listed = documents.join(members, "doc_id").groupBy("grp").agg(F.collect_list(F.struct("doc_id", "digest", "text")).alias("members"))
+    return listed.mapInArrow(unite, "grp long, ids array<long>, classes array<long>, sizes array<int>, places binary, tokens binary")
 
 
-def _incidence(sizes: np.ndarray, places: np.ndarray, column: np.ndarray, width: int) -> np.ndarray:
-    """Members by shared shingles: 1 where a member holds the shingle; ``column`` is -1 for those not shared."""
-    row, col = np.repeat(np.arange(len(sizes)), sizes), column[places]
-    matrix = np.zeros((len(sizes), width), dtype=np.float32)
-    matrix[row[col >= 0], col[col >= 0]] = 1
-    return matrix
+def _unpacked(group: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    union = np.frombuffer(group["tokens"], np.uint64)
+    places = np.frombuffer(group["places"], np.uint16 if len(union) < 1 << 16 else np.uint32)
+    return np.array(group["ids"]), np.array(group["sizes"]), places.astype(np.int64), union
 
 
-def linked_members(a: dict, b: dict, percent: int) -> list[tuple[int, int]]:
-    """Links between two packed groups that keep all linked members together.
+def links_of_visitors(group: dict, ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links from visitors to members of a packed group that keep all linked ones together.
 
-    A member of ``a`` can share no more shingles with a member of ``b`` than
-    with the union of ``b``; only members that pass that bound are compared.
+    A visitor shares no more shingles with a member than with the group's union;
+    only visitors for which that could be enough are compared with the members.
     """
-    (ids_a, n_a, places_a, union_a), (ids_b, n_b, places_b, union_b) = (
-        (np.array(g["ids"]), np.array(g["sizes"]), np.frombuffer(g["places"], np.int32), np.frombuffer(g["tokens"], np.uint64)) for g in (a, b)
-    )
-    shared, at_a, at_b = np.intersect1d(union_a, union_b, assume_unique=True, return_indices=True)
-    column_a, column_b = np.full(len(union_a), -1), np.full(len(union_b), -1)
-    column_a[at_a] = column_b[at_b] = np.arange(len(shared))
-    bound = np.add.reduceat(column_a[places_a] >= 0, np.concatenate([[0], np.cumsum(n_a)[:-1]]), dtype=np.int64)
-    open_rows = np.flatnonzero(100 * bound >= percent * np.maximum(n_a, n_b.min()))
-    if not len(open_rows):
+    members, sizes, places, union = _unpacked(group)
+    at = [np.searchsorted(union, s) for s in sets]
+    at = [np.where(union[np.minimum(x, len(union) - 1)] == s, x, -1) for x, s in zip(at, sets, strict=True)]
+    n = np.array([len(s) for s in sets])
+    bound = np.array([(x >= 0).sum() for x in at])
+    opened = np.flatnonzero((100 * bound >= percent * np.maximum(n, sizes.min())))
+    if not len(opened):
         return []
-    links, leader = [], {}
+    # Only shingles that some visitor holds matter.
+    column = np.full(len(union), -1)
+    known = np.unique(np.concatenate([at[i] for i in opened]))
+    column[known[known >= 0]] = np.arange((known >= 0).sum())
+    width = int((known >= 0).sum())
+    left = _incidence(n[opened], np.concatenate([np.where(at[i] >= 0, column[at[i]], -1) for i in opened]), width)
+    near = _similar(left, _incidence(sizes, column[places], width), n[opened], sizes, percent)
+    classes = _Classes()
+    pairs = ((ids[opened[i]], int(members[j])) for i, j in zip(*np.nonzero(near), strict=True))
+    return [(x, y) for x, y in pairs if classes.join(x, y)]
 
-    def top(x: int) -> int:
-        while leader.get(x, x) != x:
-            leader[x] = leader.get(leader[x], leader[x])
-            x = leader[x]
-        return x
 
-    right = _incidence(n_b, places_b, column_b, len(shared))
-    left = _incidence(n_a, places_a, column_a, len(shared))[open_rows]
-    both = np.rint(left @ right.T).astype(np.int64)
-    near = 100 * both >= percent * (n_a[open_rows][:, None] + n_b[None, :] - both)
-    for i, j in zip(*np.nonzero(near), strict=True):
-        x, y = int(ids_a[open_rows[i]]), int(ids_b[j])
-        if top(x) != top(y):
-            leader[top(x)] = top(y)
-            links.append((x, y))
-    return links
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members (doc_id, digest, n_shingles, home)`` with their group and the number of groups of their home."""
+    parts = members.groupBy("home").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
+    return members.join(parts, "home").withColumn("grp", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")))
 
 
 def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``(u, v)`` among documents with different shingle sets; ``rare`` has one row per set."""
-    postings = stored(rare.select("doc_id", "n_shingles", F.explode("rare").alias("shingle")), "postings")
-    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    postings = rare.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     met = stored(postings.join(shared.select("shingle", "first"), "shingle"), "shared")
-    homes = met.groupBy("doc_id").agg(F.min("first").alias("home"), F.first("n_shingles").alias("n_shingles"))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
-    groups = stored(
-        homes.join(parts, "home").select("doc_id", "n_shingles", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("grp")), "groups"
-    )
-    packed = stored(_pack(groups.join(rare.select("doc_id", "digest"), "doc_id").select("doc_id", "grp", "digest"), documents, length), "unions")
-    held = met.join(groups.select("doc_id", "grp"), "doc_id").groupBy("shingle", "grp").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
-    a, b = held.alias("a"), held.alias("b")
-    fits = "a.shingle = b.shingle and a.grp < b.grp and 100 * a.high >= {0} * b.low and 100 * b.high >= {0} * a.low".format(percent)
-    across = a.join(b, F.expr(fits)).select(F.col("a.grp").alias("a"), F.col("b.grp").alias("b")).distinct()
-    pairs = across.unionByName(groups.groupBy("grp").count().where("count > 1").select(F.col("grp").alias("a"), F.col("grp").alias("b")))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    homes = met.groupBy("doc_id").agg(F.min("first").alias("home")).join(rare.select("doc_id", "digest", "n_shingles"), "doc_id")
+    groups = stored(_dealt(homes), "groups")
+    packed = stored(_pack(groups.select("doc_id", "grp", "digest"), documents, length, percent), "unions")
+    classes = packed.select(F.inline(F.arrays_zip("ids", "classes"))).toDF("doc_id", "class")
+    links, level = classes.where("doc_id <> class").select(F.col("doc_id").alias("u"), F.col("class").alias("v")), groups
+    while True:
+        # One document of each class stands for it among the parts of a home that was dealt out.
+        leaders = level.where("parts > 1").join(classes.where("doc_id = class").select("doc_id"), "doc_id", "left_semi").drop("parts", "grp")
+        left, before = leaders.count(), level.where("parts > 1").count()
+        if not left or left == before:
+            break
+        level = stored(_dealt(leaders), "leaders")
+        again = stored(_pack(level.select("doc_id", "grp", "digest"), documents, length, percent), "leader-unions")
+        classes = again.select(F.inline(F.arrays_zip("ids", "classes"))).toDF("doc_id", "class")
+        links = links.unionByName(classes.where("doc_id <> class").select(F.col("doc_id").alias("u"), F.col("class").alias("v")))
+    links = stored(links, "group-links")
+
+    known = connected_components(links)
+    placed = met.join(groups.select("doc_id", "grp"), "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.select("shingle", "doc_id", "n_shingles", "grp", F.coalesce("component", "doc_id").alias("class"))
+    apart = placed.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("shingle", "least")
+    open_ = stored(placed.join(apart, "shingle"), "apart")
+    held = open_.groupBy("shingle", "grp").agg(F.min("class").alias("lowest"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    # Of two documents in different classes, the one in the later class visits the other's group.
+    fits = "v.shingle = h.shingle and v.grp <> h.grp and v.class > h.lowest and 100 * h.high >= {0} * v.n_shingles and 100 * v.n_shingles >= {0} * h.low".format(percent)
+    visits = open_.where("class > least").alias("v").join(held.alias("h"), F.expr(fits)).select("v.doc_id", F.col("v.grp").alias("at"), F.col("h.grp").alias("grp")).distinct()
+    visits = stored(visits, "visits")
+
+    def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, sizes, places, union = _unpacked(row)
+                own = dict(zip(ids.tolist(), np.split(places, np.cumsum(sizes)[:-1]), strict=True))
+                going = [x for x in row["going"] if x["doc_id"] in own]
+                sets = [union[own[x["doc_id"]]].tobytes() for x in going]
+                yield pa.RecordBatch.from_pydict(
+                    {"grp": pa.array([x["grp"] for x in going], pa.int64()), "doc_id": pa.array([x["doc_id"] for x in going], pa.int64()), "set": pa.array(sets, pa.binary())}
+                )
+
+    going = visits.groupBy(F.col("at").alias("grp")).agg(F.collect_list(F.struct("doc_id", "grp")).alias("going"))
+    left = packed.join(going, "grp").drop("classes").mapInArrow(depart, "grp long, doc_id long, set binary")
+    crowds = visits.groupBy("grp").agg(F.ceil(F.count("*") / VISITORS).alias("crowds"))
+    came = left.join(crowds, "grp").groupBy("grp", F.pmod(F.xxhash64("doc_id"), "crowds").alias("crowd")).agg(F.collect_list(F.struct("doc_id", "set")).alias("visitors"))
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                links = linked_members(batch["ga"][i].as_py(), batch["gb"][i].as_py(), percent)
-                yield pa.RecordBatch.from_pydict({"u": pa.array([x for x, _ in links], pa.int64()), "v": pa.array([y for _, y in links], pa.int64())})
+            for row in batch.to_pylist():
+                sets = [np.frombuffer(x["set"], np.uint64) for x in row["visitors"]]
+                found = links_of_visitors(row, [x["doc_id"] for x in row["visitors"]], sets, percent)
+                yield pa.RecordBatch.from_pydict({"u": pa.array([x for x, _ in found], pa.int64()), "v": pa.array([y for _, y in found], pa.int64())})
 
-    whole = F.struct("ids", "sizes", "places", "tokens")
-    sides = pairs.join(packed.select(F.col("grp").alias("a"), whole.alias("ga")), "a").join(packed.select(F.col("grp").alias("b"), whole.alias("gb")), "b")
-    return sides.select("ga", "gb").mapInArrow(compare, "u long, v long")
+    return links.unionByName(packed.drop("classes").join(came, "grp").mapInArrow(receive, "u long, v long"))
 
 
 def near_duplicates(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
