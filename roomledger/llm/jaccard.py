@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
+from roomledger.llm.sampling import small
 from roomledger.llm.text import WordHasher, mix, non_space_bytes, shingles
 from roomledger.settings import stored
 from roomledger.sources.tables import read_table
@@ -154,7 +155,7 @@ def _pack(members: DataFrame, documents: DataFrame, length: int, percent: int) -
                      "sizes": pa.array([sizes], pa.list_(pa.int32())), "places": pa.array([places.astype(kind).tobytes()], pa.binary()), "tokens": pa.array([union.tobytes()], pa.binary())}
                 )
 
-    listed = documents.join(members, "doc_id").groupBy("grp").agg(F.collect_list(F.struct("doc_id", "digest", "text")).alias("members"))
+    listed = documents.join(small(members), "doc_id").groupBy("grp").agg(F.collect_list(F.struct("doc_id", "digest", "text")).alias("members"))
     return listed.mapInArrow(unite, "grp long, ids array<long>, classes array<long>, sizes array<int>, places binary, tokens binary")
 
 
@@ -240,8 +241,10 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
                     {"grp": pa.array([x["grp"] for x in going], pa.int64()), "doc_id": pa.array([x["doc_id"] for x in going], pa.int64()), "set": pa.array(sets, pa.binary())}
                 )
 
+    busy = visits.select("grp").unionByName(visits.select(F.col("at").alias("grp"))).distinct()
+    packed = packed.join(small(busy), "grp", "left_semi").drop("classes")
     going = visits.groupBy(F.col("at").alias("grp")).agg(F.collect_list(F.struct("doc_id", "grp")).alias("going"))
-    left = packed.join(going, "grp").drop("classes").mapInArrow(depart, "grp long, doc_id long, set binary")
+    left = packed.join(going, "grp").mapInArrow(depart, "grp long, doc_id long, set binary")
     crowds = visits.groupBy("grp").agg(F.ceil(F.count("*") / VISITORS).alias("crowds"))
     came = left.join(crowds, "grp").groupBy("grp", F.pmod(F.xxhash64("doc_id"), "crowds").alias("crowd")).agg(F.collect_list(F.struct("doc_id", "set")).alias("visitors"))
 
@@ -252,7 +255,7 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
                 found = links_of_visitors(row, [x["doc_id"] for x in row["visitors"]], sets, percent)
                 yield pa.RecordBatch.from_pydict({"u": pa.array([x for x, _ in found], pa.int64()), "v": pa.array([y for _, y in found], pa.int64())})
 
-    return links.unionByName(packed.drop("classes").join(came, "grp").mapInArrow(receive, "u long, v long"))
+    return links.unionByName(packed.join(came, "grp").mapInArrow(receive, "u long, v long"))
 
 
 def near_duplicates(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:

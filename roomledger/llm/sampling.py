@@ -22,3 +22,15 @@ def bounded_sample(rows: DataFrame, group: str, most: int, key: str = "doc_id")
     sizes = known.groupBy(F.col(group).alias("_group")).agg(F.least(F.lit(1.0), F.lit(float(most)) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) / float(1 << 40)
     return known.join(sizes, F.col(group) == F.col("_group")).where(draw < F.col("_share")).drop("_group")
+
+
+#: Rows of a few numbers each that every task can hold.
+FEW_ROWS = 500_000
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """``rows``, a stored table of a few numbers in a row, marked for broadcast if it is counted to be small.
+
+    A join with it then leaves the other side where it is.  Results are the same either way.
+    """
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
