@@ -155,10 +155,19 @@ def _pack(members: DataFrame, documents: DataFrame, length: int, percent: int) -
                      "sizes": pa.array([sizes], pa.list_(pa.int32())), "places": pa.array([places.astype(kind).tobytes()], pa.binary()), "tokens": pa.array([union.tobytes()], pa.binary())}
                 )
 
-    listed = documents.join(small(members), "doc_id").groupBy("grp").agg(F.collect_list(F.struct("doc_id", "digest", "text")).alias("members"))
+    wanted = stored(members.select("doc_id", "grp", "digest"), "members")
+    listed = documents.join(small(wanted), "doc_id").groupBy("grp").agg(F.collect_list(F.struct("doc_id", "digest", "text")).alias("members"))
     return listed.mapInArrow(unite, "grp long, ids array<long>, classes array<long>, sizes array<int>, places binary, tokens binary")
 
 
+def _classes(groups: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """``(doc_id, class)`` for the members of groups: the smallest member that links lead to inside the group."""
+    alone = groups.groupBy("grp").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1").select("doc_id")
+    packed = _pack(groups.join(alone, "doc_id", "left_anti"), documents, length, percent)
+    found = stored(packed.select(F.inline(F.arrays_zip("ids", "classes"))).toDF("doc_id", "class"), "classes")
+    return found.unionByName(alone.withColumn("class", F.col("doc_id")))
+
+
 def _unpacked(group: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     union = np.frombuffer(group["tokens"], np.uint64)
     places = np.frombuffer(group["places"], np.uint16 if len(union) < 1 << 16 else np.uint32)
@@ -199,13 +208,13 @@ def _dealt(members: DataFrame) -> DataFrame:
 
 def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``(u, v)`` among documents with different shingle sets; ``rare`` has one row per set."""
-    postings = rare.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
+    # ``rest``: as many shingles as follow in order of rarity, so as many as two sets can share if this is the first.
+    postings = rare.select("doc_id", "n_shingles", F.posexplode("rare").alias("nth", "shingle")).withColumn("rest", (F.col("n_shingles") - F.col("nth")).cast("int")).drop("nth")
     shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     met = stored(postings.join(shared.select("shingle", "first"), "shingle"), "shared")
     homes = met.groupBy("doc_id").agg(F.min("first").alias("home")).join(rare.select("doc_id", "digest", "n_shingles"), "doc_id")
     groups = stored(_dealt(homes), "groups")
-    packed = stored(_pack(groups.select("doc_id", "grp", "digest"), documents, length, percent), "unions")
-    classes = packed.select(F.inline(F.arrays_zip("ids", "classes"))).toDF("doc_id", "class")
+    classes = _classes(groups, documents, length, percent)
     links, level = classes.where("doc_id <> class").select(F.col("doc_id").alias("u"), F.col("class").alias("v")), groups
     while True:
         # One document of each class stands for it among the parts of a home that was dealt out.
@@ -214,19 +223,19 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
         if not left or left == before:
             break
         level = stored(_dealt(leaders), "leaders")
-        again = stored(_pack(level.select("doc_id", "grp", "digest"), documents, length, percent), "leader-unions")
-        classes = again.select(F.inline(F.arrays_zip("ids", "classes"))).toDF("doc_id", "class")
+        classes = _classes(level, documents, length, percent)
         links = links.unionByName(classes.where("doc_id <> class").select(F.col("doc_id").alias("u"), F.col("class").alias("v")))
     links = stored(links, "group-links")
 
     known = connected_components(links)
     placed = met.join(groups.select("doc_id", "grp"), "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("shingle", "doc_id", "n_shingles", "grp", F.coalesce("component", "doc_id").alias("class"))
+    placed = placed.select("shingle", "doc_id", "n_shingles", "rest", "grp", F.coalesce("component", "doc_id").alias("class"))
     apart = placed.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("shingle", "least")
     open_ = stored(placed.join(apart, "shingle"), "apart")
-    held = open_.groupBy("shingle", "grp").agg(F.min("class").alias("lowest"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    held = open_.groupBy("shingle", "grp").agg(F.min("class").alias("lowest"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"), F.max("rest").alias("rest"))
     # Of two documents in different classes, the one in the later class visits the other's group.
     fits = "v.shingle = h.shingle and v.grp <> h.grp and v.class > h.lowest and 100 * h.high >= {0} * v.n_shingles and 100 * v.n_shingles >= {0} * h.low".format(percent)
+    fits += " and {1} * least(v.rest, h.rest) >= {0} * (v.n_shingles + h.low)".format(percent, 100 + percent)
     visits = open_.where("class > least").alias("v").join(held.alias("h"), F.expr(fits)).select("v.doc_id", F.col("v.grp").alias("at"), F.col("h.grp").alias("grp")).distinct()
     visits = stored(visits, "visits")
 
@@ -242,7 +251,7 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
                 )
 
     busy = visits.select("grp").unionByName(visits.select(F.col("at").alias("grp"))).distinct()
-    packed = packed.join(small(busy), "grp", "left_semi").drop("classes")
+    packed = stored(_pack(groups.join(busy, "grp", "left_semi"), documents, length, percent).drop("classes"), "unions")
     going = visits.groupBy(F.col("at").alias("grp")).agg(F.collect_list(F.struct("doc_id", "grp")).alias("going"))
     left = packed.join(going, "grp").mapInArrow(depart, "grp long, doc_id long, set binary")
     crowds = visits.groupBy("grp").agg(F.ceil(F.count("*") / VISITORS).alias("crowds"))
