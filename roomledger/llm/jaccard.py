@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
-from roomledger.llm.sampling import small
+from roomledger.llm.sampling import FEW_ROWS, small
 from roomledger.llm.text import WordHasher, mix, non_space_bytes, shingles
 from roomledger.settings import stored
 from roomledger.sources.tables import read_table
@@ -208,8 +208,7 @@ def _dealt(members: DataFrame) -> DataFrame:
 
 def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``(u, v)`` among documents with different shingle sets; ``rare`` has one row per set."""
-    # ``rest``: as many shingles as follow in order of rarity, so as many as two sets can share if this is the first.
-    postings = rare.select("doc_id", "n_shingles", F.posexplode("rare").alias("nth", "shingle")).withColumn("rest", (F.col("n_shingles") - F.col("nth")).cast("int")).drop("nth")
+    postings = rare.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     met = stored(postings.join(shared.select("shingle", "first"), "shingle"), "shared")
     homes = met.groupBy("doc_id").agg(F.min("first").alias("home")).join(rare.select("doc_id", "digest", "n_shingles"), "doc_id")
@@ -229,14 +228,20 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
 
     known = connected_components(links)
     placed = met.join(groups.select("doc_id", "grp"), "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("shingle", "doc_id", "n_shingles", "rest", "grp", F.coalesce("component", "doc_id").alias("class"))
+    placed = placed.select("shingle", "doc_id", "n_shingles", "grp", F.coalesce("component", "doc_id").alias("class"))
     apart = placed.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("shingle", "least")
     open_ = stored(placed.join(apart, "shingle"), "apart")
-    held = open_.groupBy("shingle", "grp").agg(F.min("class").alias("lowest"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"), F.max("rest").alias("rest"))
+    held = open_.groupBy("shingle", "grp").agg(F.min("class").alias("lowest"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     # Of two documents in different classes, the one in the later class visits the other's group.
     fits = "v.shingle = h.shingle and v.grp <> h.grp and v.class > h.lowest and 100 * h.high >= {0} * v.n_shingles and 100 * v.n_shingles >= {0} * h.low".format(percent)
-    fits += " and {1} * least(v.rest, h.rest) >= {0} * (v.n_shingles + h.low)".format(percent, 100 + percent)
-    visits = open_.where("class > least").alias("v").join(held.alias("h"), F.expr(fits)).select("v.doc_id", F.col("v.grp").alias("at"), F.col("h.grp").alias("grp")).distinct()
+    shares = open_.where("class > least").alias("v").join(held.alias("h"), F.expr(fits)).groupBy("v.doc_id", F.col("v.grp").alias("at"), F.col("h.grp").alias("grp")).agg(
+        F.count("*").alias("n"), F.first("v.n_shingles").alias("size"), F.min("h.low").alias("low"), F.max("h.high").alias("high")
+    )
+    # Similar sets differ in few shingles, so most of their rarest ones agree.  How many must, follows from both
+    # sizes; over the sizes in a group, the least is at one end of the range.
+    need = "ceil({0} * (size + {2}) / {1}) - ceil({0} * {3} / 100) + 1"
+    least = "least({}, {})".format(need.format(percent, 100 + percent, "low", "size"), need.format(percent, 100 + percent, "high", "high"))
+    visits = shares.where(f"n >= {least}").select("doc_id", "at", "grp")
     visits = stored(visits, "visits")
 
     def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,6 +258,8 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
     busy = visits.select("grp").unionByName(visits.select(F.col("at").alias("grp"))).distinct()
     packed = stored(_pack(groups.join(busy, "grp", "left_semi"), documents, length, percent).drop("classes"), "unions")
     going = visits.groupBy(F.col("at").alias("grp")).agg(F.collect_list(F.struct("doc_id", "grp")).alias("going"))
+    if visits.count() <= FEW_ROWS:  # then every task can hold who leaves, and the groups stay where they are
+        going = F.broadcast(going)
     left = packed.join(going, "grp").mapInArrow(depart, "grp long, doc_id long, set binary")
     crowds = visits.groupBy("grp").agg(F.ceil(F.count("*") / VISITORS).alias("crowds"))
     came = left.join(crowds, "grp").groupBy("grp", F.pmod(F.xxhash64("doc_id"), "crowds").alias("crowd")).agg(F.collect_list(F.struct("doc_id", "set")).alias("visitors"))
