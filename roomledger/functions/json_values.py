@@ -25,17 +25,23 @@ _INTEGER_TEXT = r"(?U)^[\s\x{1C}-\x{1F}]*([+-]?[0-9]+)(?:\.0+)?[\s\x{1C}-\x{1F}]
 # The canonical text Spark gives an integral JSON number (7, 7.0 or 7E0 alike).
 _INTEGER_NUMBER = r"^([+-]?[0-9]+)(?:\.0+)?$"
 
+_END_MARK = "end of record"
+
 
 def wrapped_parse(record: Column) -> Column:
-    """``[record]`` parsed as VARIANT, or NULL when that is not well-formed JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), record, F.lit("]")))
+    """An array of the record and an end mark parsed as VARIANT, or NULL when that is not well-formed JSON.
+
+    The parser stops at the array's first closing bracket; the mark shows that
+    it has read the whole record.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), record, F.lit(f',"{_END_MARK}"]')))
 
 
 def single_element(wrapped: Column) -> Column:
-    """The element of a parsed one-element array; NULL when there are zero or several."""
+    """The record of a parsed array; NULL when it was not exactly one element, read to its end."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), first)
+    mark, more = F.try_variant_get(wrapped, "$[1]", "string"), F.try_variant_get(wrapped, "$[2]", "variant")
+    return F.when((mark == _END_MARK) & more.isNull(), first)
 
 
 def is_object_record(record: Column, element: Column) -> Column:

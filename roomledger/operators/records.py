@@ -20,7 +20,7 @@ INTEGER_KEYS = ("id", "room")
 
 # Birthday text accepted by the load: YYYY-MM-DD in ASCII digits, optionally
 # followed by 'T' and anything, which is discarded.
-_DATE_SHAPE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
+_DATE_SHAPE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?\z"
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ SUMMARY_SCHEMA = StructType(
 
 def report_query_files(report_queries: DataFrame, folder: str = QUERY_FOLDER) -> DataFrame:
     """The files a batch runs: (path, name), name being the file name without '.sql'."""
-    pattern = "^" + _regex_literal(folder) + r"([^/]+)\.sql$"
+    pattern = "(?s)^" + _regex_literal(folder) + r"([^/]*)\.sql\z"
     return report_queries.where(F.col("path").rlike(pattern)).select(
         "path", F.regexp_extract("path", pattern, 1).alias("name")
     )

@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomledger import settings
+from roomledger.functions import json_values
 from roomledger.operators import deliveries, intake, records
+from roomledger.plans import batch
 
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
 
@@ -125,3 +128,16 @@ def test_birthday_classes(spark, text, cls):
 
     df = spark.createDataFrame([(text,)], "b string")
     assert df.select(intake.birthday_class(F.col("b"))).first()[0] == cls
+
+
+def test_text_after_a_record_makes_it_unreadable(spark):
+    rows = [(0, '{"a": 1}'), (1, '{"a":1}]'), (2, '{"a":1}] junk'), (3, '{"a":1}, 2'), (4, ""), (5, '{"a": 1')]
+    settings.enable_json_rules(spark)
+    read = json_values.single_element(json_values.wrapped_parse(F.col("record")))
+    found = spark.createDataFrame(rows, "n int, record string").where(read.isNotNull()).collect()
+    assert [r.n for r in found] == [0]
+
+
+def test_patterns_end_where_the_text_ends(spark):
+    paths = spark.createDataFrame([("queries/a.sql",), ("queries/b.sql\n",), ("queries/.sql",), ("queries/x/c.sql",)], "path string")
+    assert {(r.path, r.name) for r in batch.report_query_files(paths).collect()} == {("queries/a.sql", "a"), ("queries/.sql", "")}
