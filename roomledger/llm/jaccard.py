@@ -206,6 +206,18 @@ def _dealt(members: DataFrame) -> DataFrame:
     return members.join(parts, "home").withColumn("grp", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")))
 
 
+def least_shared(percent: int) -> str:
+    """SQL for how many rare shingles a set of ``size`` shingles shares at least with a similar one of ``low`` to ``high``.
+
+    Similar sets differ in few shingles, so most of their rarest ones agree.  How
+    many must, follows from both sizes.  But for rounding, the least over a range
+    of sizes is at one of its ends; rounding up can make it one less in between.
+    """
+    need = "ceil({0} * (size + {2}) / {1}) - ceil({0} * {3} / 100) + 1"
+    ends = (need.format(percent, 100 + percent, "low", "size"), need.format(percent, 100 + percent, "high", "high"))
+    return "least({}, {}) - if(low < high, 1, 0)".format(*ends)
+
+
 def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``(u, v)`` among documents with different shingle sets; ``rare`` has one row per set."""
     postings = rare.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
@@ -237,11 +249,7 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
     shares = open_.where("class > least").alias("v").join(held.alias("h"), F.expr(fits)).groupBy("v.doc_id", F.col("v.grp").alias("at"), F.col("h.grp").alias("grp")).agg(
         F.count("*").alias("n"), F.first("v.n_shingles").alias("size"), F.min("h.low").alias("low"), F.max("h.high").alias("high")
     )
-    # Similar sets differ in few shingles, so most of their rarest ones agree.  How many must, follows from both
-    # sizes; over the sizes in a group, the least is at one end of the range.
-    need = "ceil({0} * (size + {2}) / {1}) - ceil({0} * {3} / 100) + 1"
-    least = "least({}, {})".format(need.format(percent, 100 + percent, "low", "size"), need.format(percent, 100 + percent, "high", "high"))
-    visits = shares.where(f"n >= {least}").select("doc_id", "at", "grp")
+    visits = shares.where(F.col("n") >= F.expr(least_shared(percent))).select("doc_id", "at", "grp")
     visits = stored(visits, "visits")
 
     def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
