@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,10 @@ def shared_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders written by ``stored`` in this run, by the DataFrame that reads them.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet to a fresh shared folder, and read back from there.
 
@@ -63,4 +68,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = shared_workspace(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders behind tables that ``stored`` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone: only folders made in this run go.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            jvm, context = table.sparkSession._jvm, table.sparkSession.sparkContext
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
