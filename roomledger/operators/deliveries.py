@@ -100,21 +100,20 @@ class DeliveryChecks:
         of that table, and the checked records of each delivery's chosen
         readable files are that table joined to the chosen files, which are
         one small row per delivery and kind.  No later plan parses JSON again.
+        The text of a record is kept only where it was rejected.
         """
         def rule_columns(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
             texts = [c for k in keys if k not in rec.INTEGER_KEYS for c in (f"t_{k}", f"s_{k}")]
             ints = [k for k in keys if k in rec.INTEGER_KEYS]
             checked = rec.checked_records(records, None, keys)
-            return checked.select("file_id", "pos", "record", "is_object", "reasons", *ints, *texts)
+            record = F.when(F.size("reasons") > 0, F.col("record")).alias("record")
+            return checked.select("file_id", "pos", record, "is_object", "reasons", *ints, *texts)
 
         all_rooms = stored(rule_columns(self.room_records, ROOM_KEYS), "record-checks-rooms")
         all_students = stored(rule_columns(self.student_records, STUDENT_KEYS), "record-checks-students")
         integrity = stored(rec.file_status(self.files, all_rooms, all_students), "file-status")
         base = replace(self, stored={"integrity": integrity, "all_rooms": all_rooms, "all_students": all_students})
-        return replace(
-            self,
-            stored={"integrity": integrity, "rooms": base.checked("rooms"), "students": base.checked("students")},
-        )
+        return replace(self, stored=base.stored | {"rooms": base.checked("rooms"), "students": base.checked("students")})
 
     def accepted_students(self) -> DataFrame:
         """Accepted student records of chosen files with their stored values.

@@ -3,7 +3,8 @@
 The load checks every rule of the delivery first (see ``deliveries``) and only
 then writes anything.  An aborted delivery changes nothing and the current
 tables stay as they are.  Skipped records of the delivery are written, with
-their reasons, to a rejects side table in either case.
+their reasons, to a rejects table in either case.  Each delivery has its own, so
+loading it again replaces its rejects instead of repeating them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.deliveries import DeliveryChecks
-from roomledger.sinks.table_store import TableStore, write_side_table
+from roomledger.sinks.table_store import TableStore
 
 STUDENT_COLUMNS = ("id", "birthday", "name", "room", "sex")
 ROOM_COLUMNS = ("id", "name")
@@ -49,7 +50,7 @@ def delivery_checks(checks: DeliveryChecks, delivery_id: int) -> DeliveryChecks:
     """The checks of one delivery only: its files are selected before any record is read."""
     one = F.col("delivery_id") == F.lit(delivery_id)
     if checks.stored:
-        stored = {name: df.where(one) if name != "integrity" else df for name, df in checks.stored.items()}
+        stored = {name: df.where(one) if name in ("rooms", "students") else df for name, df in checks.stored.items()}
         return replace(checks, files=checks.files.where(one), stored=stored)
     return DeliveryChecks(checks.files.where(one), checks.room_records, checks.student_records)
 
@@ -79,8 +80,7 @@ def load_delivery(
     one = delivery_checks(checks, delivery_id)
     outcome = one.load_outcomes().collect()
     status, reasons = ("aborted", ["missing_file"]) if not outcome else (outcome[0]["status"], list(outcome[0]["reasons"]))
-    write_side_table(rejects_of(one), f"{store.root}/rejects")
-
+    written = {rejects_table(delivery_id): rejects_of(one)}
     if status == "loaded":
         students = one.accepted_students().select(
             F.col("id32").alias("id"),
@@ -90,10 +90,13 @@ def load_delivery(
             "sex",
         )
         rooms = one.accepted_rooms().select(F.col("id32").alias("id"), F.col("stored_name").alias("name"))
-        store.replace({"rooms": as_rooms_table(rooms), "students": as_students_table(students)})
+        written |= {"rooms": as_rooms_table(rooms), "students": as_students_table(students)}
+    version = store.write(written)
 
-    rooms_now = store.read("rooms")
-    students_now = store.read("students")
+    # The tables of this very load, whatever others commit in the meantime.
+    version = version if status == "loaded" else None
+    rooms_now = store.read("rooms", version)
+    students_now = store.read("students", version)
     return LoadResult(
         delivery_id=delivery_id,
         status=status,
@@ -103,6 +106,18 @@ def load_delivery(
     )
 
 
+def rejects_table(delivery_id: int) -> str:
+    """Name of the table that holds a delivery's rejects in a store."""
+    return f"rejects-{delivery_id}"
+
+
+def stored_rejects(store: TableStore) -> DataFrame | None:
+    """Rejects of all deliveries that were tried, each as of its last try; None before the first."""
+    latest = {name: c.version for c in store.commits() for name in c.tables if name.startswith("rejects-")}
+    paths = [f"{store.root}/data/{version}/{name}" for name, version in latest.items()]
+    return store.spark.read.parquet(*paths) if paths else None
+
+
 def latest_loadable_delivery(checks: DeliveryChecks) -> int | None:
     """The most recently produced delivery that loads (ties: larger delivery_id)."""
     row = (

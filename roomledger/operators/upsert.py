@@ -1,53 +1,69 @@
 """Incremental upserts: merge loadable deliveries into rooms and students, newest wins.
 
-Each table keeps a change log beside its base snapshot: the rows every applied
+Both tables keep a change log beside their base snapshot: the rows every applied
 delivery brought, tagged with the delivery and the time it was produced.  The
 current table is, per id, the row of the most recently produced delivery that
 holds the id (ties: larger delivery_id), or the base row when no delivery
 does.  This is the same as applying deliveries one after another in production
 order, but it needs no ordering of work: a late delivery with an older
-production time lands below newer data, and applying a delivery twice adds
-nothing because the log already names it.
-
-Applying appends all pending deliveries in one write.  The append is one job
-commit, so a stopped run leaves either all of its rows or none; the next run
-finds the same deliveries pending and applies them.  Reading the merged table
-is one shuffle on id with a map-side combined ``max_by``, so an id repeated by
-many deliveries costs one partial row per task.
+production time lands below newer data.
+
+Applying writes the rows of all pending deliveries for both tables, and then one
+commit that names them together with the deliveries.  Rows without a commit are
+never read, so a stopped run leaves its deliveries pending, and the next run
+applies them as a whole.  Reading the merged table is one shuffle on id with a
+map-side combined ``max_by``, so an id repeated by many deliveries costs one
+partial row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomledger.settings import discard, stored
+from roomledger.sinks.table_store import CommitConflict, TableStore
+
 VERSION_COLUMNS = ("delivery_id", "sent_at")
 
 
 class ChangeLog:
-    """Rows of applied deliveries for one table, stored as Parquet under ``root``."""
+    """What applied deliveries brought to each table, kept in a ``TableStore``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, store: TableStore):
+        self.store = store
 
-    def changes(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+    def changes(self, table: str) -> DataFrame | None:
+        """Rows of all applied deliveries for ``table``; None before the first."""
+        return self.store.read_all(table)
 
     def applied(self) -> DataFrame | None:
-        """delivery_id of every delivery already in the log."""
-        changes = self.changes()
-        return None if changes is None else changes.select("delivery_id").distinct()
-
-    def apply(self, delivery_rows: DataFrame) -> None:
-        """Append the rows of every delivery not yet in the log, all in one write."""
-        applied = self.applied()
-        pending = delivery_rows if applied is None else delivery_rows.join(applied, "delivery_id", "left_anti")
-        pending.write.mode("append").parquet(self.root)
+        """``delivery_id`` of every applied delivery, also of those that brought no rows."""
+        return self.store.read_all("deliveries")
+
+    def apply(self, deliveries: DataFrame, tables: dict[str, DataFrame]) -> int:
+        """Apply those of ``deliveries (delivery_id)`` that are not applied yet; how many they were.
+
+        ``tables`` holds the rows that deliveries bring, with their
+        ``delivery_id``.  Should another writer apply deliveries meanwhile, this
+        one starts again with what is left.
+        """
+        while True:
+            last, applied = self.store.last_number(), self.applied()
+            pending = deliveries.select("delivery_id").distinct()
+            if applied is not None:
+                pending = pending.join(applied, "delivery_id", "left_anti")
+            pending = stored(pending, "pending-deliveries")
+            count = pending.count()
+            rows = {name: df.join(pending, "delivery_id", "left_semi") for name, df in tables.items()}
+            try:
+                if count:
+                    self.store.write({**rows, "deliveries": pending}, after=last)
+                return count
+            except CommitConflict:
+                continue
+            finally:
+                discard(pending)
 
 
 def _versioned(base: DataFrame, changes: DataFrame | None, columns: tuple[str, ...]) -> DataFrame:

@@ -218,12 +218,17 @@ def new_students_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- full-refresh loads ------------------------------------------------------------
 #
 # The packaged jobs load the most recently produced delivery that passes its
-# checks, into a fresh store under the session's shared checkpoint folder.
+# checks.  The tables stay in the data folder's store, where later jobs find them.
+
+
+def loaded_tables(spark: SparkSession, data_dir: str) -> TableStore:
+    """The store that full-refresh loads of ``data_dir`` write to and later jobs read."""
+    return TableStore(spark, settings.tables_home(spark, data_dir, "loaded"))
 
 
 def _load_latest(spark: SparkSession, data_dir: str) -> loading.LoadResult:
     checks = _stored_checks(spark, data_dir)
-    store = TableStore(spark, settings.shared_workspace(spark, "tables"))
+    store = loaded_tables(spark, data_dir)
     rooms, students = _pair(spark, data_dir)
     delivery = loading.latest_loadable_delivery(checks)
     if delivery is None:
@@ -242,7 +247,7 @@ def load_delivery_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the first produced loadable delivery, then the last one, into one store."""
     checks = _stored_checks(spark, data_dir)
-    store = TableStore(spark, settings.shared_workspace(spark, "tables"))
+    store = loaded_tables(spark, data_dir)
     rooms, students = _pair(spark, data_dir)
     result = loading.LoadResult(-1, "aborted", [], loading.as_rooms_table(rooms), loading.as_students_table(students))
     for delivery in (loading.earliest_loadable_delivery(checks), loading.latest_loadable_delivery(checks)):
@@ -257,78 +262,74 @@ STUDENT_COLUMNS = ("id", "birthday", "name", "room", "sex")
 ROOM_COLUMNS = ("id", "name")
 
 
-def _applied_logs(
-    spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("rooms", "students")
-) -> dict[str, upsert.ChangeLog]:
-    """Change logs of the given tables with every loadable delivery applied.
+def merge_deliveries(spark: SparkSession, data_dir: str) -> upsert.ChangeLog:
+    """The change log of ``data_dir`` after applying every loadable delivery that it does not name yet.
 
-    The load decision of every delivery is computed once and stored, then
-    each table's log takes the rows of the loadable deliveries.
+    Only files of deliveries that are not applied are checked, so a run with few
+    new ones does little.  An aborted delivery is checked again each time, as a
+    missing file may still have come.
     """
-    checks = _stored_checks(spark, data_dir)
+    log = upsert.ChangeLog(TableStore(spark, settings.tables_home(spark, data_dir, "merged")))
+    files, room_records, student_records = _intake_args(spark, data_dir)
+    applied = log.applied()
+    if applied is not None:
+        files = files.join(applied, "delivery_id", "left_anti")
+        room_records, student_records = (r.join(files, "file_id", "left_semi") for r in (room_records, student_records))
+    checks = deliveries.DeliveryChecks(files, room_records, student_records).materialized()
     loaded = settings.stored(checks.loaded_deliveries(), "loaded-deliveries")
-    root = settings.shared_workspace(spark, "upsert")
-    logs = {}
-    if "rooms" in kinds:
-        logs["rooms"] = upsert.ChangeLog(spark, f"{root}/rooms_changes")
-        logs["rooms"].apply(
-            checks.delivery_rooms(loaded).select(
-                F.col("id").cast("bigint").alias("id"), "name", "delivery_id", "sent_at"
-            )
-        )
-    if "students" in kinds:
-        logs["students"] = upsert.ChangeLog(spark, f"{root}/students_changes")
-        logs["students"].apply(
-            checks.delivery_students(loaded).select(
-                F.col("id").cast("bigint").alias("id"), "birthday", "name",
-                F.col("room").cast("bigint").alias("room"), "sex", "delivery_id", "sent_at",
-            )
-        )
-    return logs
+    id64 = F.col("id").cast("bigint").alias("id")
+    log.apply(loaded, {
+        "rooms": checks.delivery_rooms(loaded).select(id64, "name", "delivery_id", "sent_at"),
+        "students": checks.delivery_students(loaded).select(
+            id64, "birthday", "name", F.col("room").cast("bigint").alias("room"), "sex", "delivery_id", "sent_at"
+        ),
+    })
+    settings.discard(loaded, *checks.stored.values())
+    return log
 
 
 def incremental_upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _applied_logs(spark, data_dir, ("students",))["students"]
-    return upsert.merged(tables.students(spark, data_dir), log.changes(), STUDENT_COLUMNS)
+    log = merge_deliveries(spark, data_dir)
+    return upsert.merged(tables.students(spark, data_dir), log.changes("students"), STUDENT_COLUMNS)
 
 
 def incremental_upsert_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _applied_logs(spark, data_dir, ("rooms",))["rooms"]
-    return upsert.merged(tables.rooms(spark, data_dir), log.changes(), ROOM_COLUMNS)
+    log = merge_deliveries(spark, data_dir)
+    return upsert.merged(tables.rooms(spark, data_dir), log.changes("rooms"), ROOM_COLUMNS)
 
 
 def student_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     students = tables.students(spark, data_dir)
-    log = _applied_logs(spark, data_dir, ("students",))["students"]
-    return upsert.student_moves(students, upsert.merged(students, log.changes(), STUDENT_COLUMNS))
+    log = merge_deliveries(spark, data_dir)
+    return upsert.student_moves(students, upsert.merged(students, log.changes("students"), STUDENT_COLUMNS))
 
 
 def room_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms = tables.rooms(spark, data_dir)
-    log = _applied_logs(spark, data_dir, ("rooms",))["rooms"]
-    return upsert.room_renames(rooms, upsert.merged(rooms, log.changes(), ROOM_COLUMNS))
+    log = merge_deliveries(spark, data_dir)
+    return upsert.room_renames(rooms, upsert.merged(rooms, log.changes("rooms"), ROOM_COLUMNS))
 
 
 def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _applied_logs(spark, data_dir, ("students",))["students"]
-    return upsert.version_history(tables.students(spark, data_dir), log.changes(), STUDENT_COLUMNS)
+    log = merge_deliveries(spark, data_dir)
+    return upsert.version_history(tables.students(spark, data_dir), log.changes("students"), STUDENT_COLUMNS)
 
 
 def post_upsert_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms, students = _pair(spark, data_dir)
-    logs = _applied_logs(spark, data_dir)
+    log = merge_deliveries(spark, data_dir)
     return reports.room_occupancy(
-        upsert.merged(rooms, logs["rooms"].changes(), ROOM_COLUMNS),
-        upsert.merged(students, logs["students"].changes(), STUDENT_COLUMNS),
+        upsert.merged(rooms, log.changes("rooms"), ROOM_COLUMNS),
+        upsert.merged(students, log.changes("students"), STUDENT_COLUMNS),
     )
 
 
 def room_occupancy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per room before and after merging every loadable delivery, with moves in and out."""
     rooms, students = _pair(spark, data_dir)
-    logs = _applied_logs(spark, data_dir)
-    merged_rooms = upsert.merged(rooms, logs["rooms"].changes(), ROOM_COLUMNS)
-    merged_students = upsert.merged(students, logs["students"].changes(), STUDENT_COLUMNS)
+    log = merge_deliveries(spark, data_dir)
+    merged_rooms = upsert.merged(rooms, log.changes("rooms"), ROOM_COLUMNS)
+    merged_students = upsert.merged(students, log.changes("students"), STUDENT_COLUMNS)
     return history.room_occupancy_changes(merged_rooms, students, merged_students)
 
 
@@ -347,8 +348,8 @@ def _history_moment(*changes: DataFrame | None):
 def room_occupancy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy halfway through the delivery period, rebuilt from both version histories."""
     rooms, students = _pair(spark, data_dir)
-    logs = _applied_logs(spark, data_dir)
-    room_changes, student_changes = logs["rooms"].changes(), logs["students"].changes()
+    log = merge_deliveries(spark, data_dir)
+    room_changes, student_changes = log.changes("rooms"), log.changes("students")
     return history.room_occupancy_as_of(
         upsert.version_history(rooms, room_changes, ROOM_COLUMNS),
         upsert.version_history(students, student_changes, STUDENT_COLUMNS),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 import weakref
 
@@ -38,6 +39,24 @@ def enable_json_rules(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def tables_home(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """The lasting folder for the tables that jobs keep for ``data_dir``.
+
+    It is the same on every run, so a later job finds what an earlier one wrote.
+    It lies under the session setting ``roomledger.home``, or under the shared
+    checkpoint folder where that is unset.
+    """
+    base = spark.conf.get("roomledger.home", None) or _shared_folder(spark)
+    return f"{base.rstrip('/')}/roomledger-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}/{purpose}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+    return base
+
+
 def shared_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for tables and outputs written by a job.
 
@@ -45,14 +64,7 @@ def shared_workspace(spark: SparkSession, purpose: str) -> str:
     (``spark.checkpoint.dir``), never on a machine-local path, so that
     executors and later jobs can read what was written there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 #: Folders written by ``stored`` in this run, by the DataFrame that reads them.

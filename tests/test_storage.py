@@ -20,36 +20,81 @@ def _changes(spark, rows):
     return spark.createDataFrame(rows, "id bigint, name string, room bigint, delivery_id bigint, sent_at timestamp")
 
 
+def _apply(log, rows):
+    return log.apply(rows.select("delivery_id"), {"people": rows})
+
+
 def test_merge_equals_applying_in_production_order(spark, workspace):
     base = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "id bigint, name string, room bigint")
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     late_old = [(1, "old", 11, 5, t1), (3, "new", 30, 5, t1)]
     newer = [(1, "newer", 12, 6, t2)]
-    log = upsert.ChangeLog(spark, f"{workspace}/changes")
-    log.apply(_changes(spark, newer))
-    log.apply(_changes(spark, newer + late_old))
-    log.apply(_changes(spark, newer + late_old))
-    merged = {r["id"]: (r["name"], r["room"]) for r in upsert.merged(base, log.changes(), COLS).collect()}
+    log = upsert.ChangeLog(TableStore(spark, f"{workspace}/changes"))
+    assert _apply(log, _changes(spark, newer)) == 1
+    assert _apply(log, _changes(spark, newer + late_old)) == 1
+    assert _apply(log, _changes(spark, newer + late_old)) == 0
+    merged = {r["id"]: (r["name"], r["room"]) for r in upsert.merged(base, log.changes("people"), COLS).collect()}
     assert merged == {1: ("newer", 12), 2: ("b", 20), 3: ("new", 30)}
-    assert log.changes().count() == 3
-    history = sorted(tuple(r) for r in upsert.version_history(base, log.changes(), COLS).select(
+    assert log.changes("people").count() == 3
+    history = sorted(tuple(r) for r in upsert.version_history(base, log.changes("people"), COLS).select(
         "id", "version", "delivery_id", "valid_from", "valid_to").collect())
     assert history[0] == (1, 0, None, None, t1)
     assert history[1] == (1, 1, 5, t1, t2)
     assert history[2] == (1, 2, 6, t2, None)
-    moves = [tuple(r) for r in upsert.student_moves(base, upsert.merged(base, log.changes(), COLS)).collect()]
+    moves = [tuple(r) for r in upsert.student_moves(base, upsert.merged(base, log.changes("people"), COLS)).collect()]
     assert moves == [(1, 10, 12)]
 
 
+def test_a_stopped_apply_is_done_again_as_a_whole(spark, workspace, monkeypatch):
+    rows = _changes(spark, [(i, "x", i, i % 3, dt.datetime(2026, 1, 1)) for i in range(9)])
+    store = TableStore(spark, f"{workspace}/stopped")
+
+    def stop(self, commit):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            _apply(upsert.ChangeLog(store), rows)
+    assert len(os.listdir(f"{workspace}/stopped/data")) == 1
+    later = upsert.ChangeLog(TableStore(spark, f"{workspace}/stopped"))
+    assert later.changes("people") is None and later.applied() is None
+    assert _apply(later, rows) == 3
+    assert sorted(r.id for r in later.changes("people").collect()) == list(range(9))
+    assert _apply(upsert.ChangeLog(store), rows) == 0
+
+
+def test_deliveries_applied_by_another_writer_are_not_repeated(spark, workspace, monkeypatch):
+    rows = _changes(spark, [(i, "x", i, i, dt.datetime(2026, 1, 1)) for i in range(4)])
+    mine, other = (upsert.ChangeLog(TableStore(spark, f"{workspace}/two")) for _ in range(2))
+    write, calls = TableStore.write, []
+
+    def late(self, tables, after=None):
+        calls.append(after)
+        if len(calls) == 1:
+            write(other.store, {"people": rows.where("id < 2"), "deliveries": rows.where("id < 2").select("delivery_id")}, after)
+        return write(self, tables, after)
+
+    monkeypatch.setattr(TableStore, "write", late)
+    assert _apply(mine, rows) == 2
+    assert calls == [0, 1]
+    assert sorted(r.id for r in other.changes("people").collect()) == [0, 1, 2, 3]
+
+
 def test_table_store_switches_both_tables_together(spark, workspace):
     store = TableStore(spark, f"{workspace}/store")
-    assert store.read("rooms") is None
+    assert store.read("rooms") is None and store.last_number() == 0
     a = spark.createDataFrame([(1, "x")], "id int, name string")
     b = spark.createDataFrame([(2, "y")], "id int, name string")
-    store.replace({"rooms": a, "students": a})
-    store.replace({"rooms": b, "students": b})
-    assert [r["id"] for r in store.read("rooms").collect()] == [2]
-    assert [r["id"] for r in store.read("students").collect()] == [2]
+    first = store.write({"rooms": a, "students": a})
+    store.write({"rooms": b, "students": b})
+    store.write({"notes": a})
+    later = TableStore(spark, f"{workspace}/store")
+    assert [r["id"] for r in later.read("rooms").collect()] == [2]
+    assert [r["id"] for r in later.read("students").collect()] == [2]
+    assert [r["id"] for r in later.read("students", first).collect()] == [1]
+    open(f"{workspace}/store/_commits/0000000004.json", "w").close()  # a writer stopped before it could fill its commit
+    assert later.write({"rooms": a}) and [c.number for c in later.commits()] == [1, 2, 3, 5]
 
 
 def _report(spark):
