@@ -50,11 +50,13 @@ class DeliveryChecks:
     room_records: DataFrame
     student_records: DataFrame
     stored: dict | None = field(default=None, compare=False)
+    #: Whether all files of a delivery belong to it, and not only the first of each kind.
+    every_file: bool = False
 
     # --- building blocks -------------------------------------------------------------
 
     def chosen(self) -> DataFrame:
-        return chosen_files(self.files)
+        return self.files.select("delivery_id", "kind", "file_id", "sent_at") if self.every_file else chosen_files(self.files)
 
     def integrity(self) -> DataFrame:
         if self.stored and "integrity" in self.stored:
@@ -213,11 +215,11 @@ class DeliveryChecks:
         per_kind = status.join(skipped, ["delivery_id", "kind"], "left")
 
         def of(kind: str, column: str) -> Column:
-            return F.max(F.when(F.col("kind") == kind, F.col(column)))
+            return F.sum(F.when(F.col("kind") == kind, F.col(column)))
 
         files = per_kind.groupBy("delivery_id").agg(
-            of("rooms", "file_id").alias("rooms_file"),
-            of("students", "file_id").alias("students_file"),
+            F.bool_or(F.col("kind") == "rooms").alias("rooms_file"),
+            F.bool_or(F.col("kind") == "students").alias("students_file"),
             F.bool_and("readable").alias("all_readable"),
             of("rooms", "elements").alias("rooms_read"),
             of("rooms", "skipped").alias("rooms_skipped"),
@@ -242,7 +244,7 @@ class DeliveryChecks:
             .join(duplicates, "delivery_id", "left")
             .join(orphans, "delivery_id", "left")
         )
-        missing = F.col("rooms_file").isNull() | F.col("students_file").isNull()
+        missing = ~F.coalesce("rooms_file", F.lit(False)) | ~F.coalesce("students_file", F.lit(False))
         unreadable = F.coalesce(~F.col("all_readable"), F.lit(False))
         both_readable = ~missing & ~unreadable
 

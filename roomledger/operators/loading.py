@@ -9,12 +9,14 @@ loading it again replaces its rejects instead of repeating them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.deliveries import DeliveryChecks
+from roomledger.settings import discard
 from roomledger.sinks.table_store import TableStore
 
 STUDENT_COLUMNS = ("id", "birthday", "name", "room", "sex")
@@ -52,7 +54,7 @@ def delivery_checks(checks: DeliveryChecks, delivery_id: int) -> DeliveryChecks:
     if checks.stored:
         stored = {name: df.where(one) if name in ("rooms", "students") else df for name, df in checks.stored.items()}
         return replace(checks, files=checks.files.where(one), stored=stored)
-    return DeliveryChecks(checks.files.where(one), checks.room_records, checks.student_records)
+    return replace(checks, files=checks.files.where(one))
 
 
 def rejects_of(checks: DeliveryChecks) -> DataFrame:
@@ -118,6 +120,30 @@ def stored_rejects(store: TableStore) -> DataFrame | None:
     return store.spark.read.parquet(*paths) if paths else None
 
 
+def load_newest(
+    files: DataFrame,
+    records: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    store: TableStore,
+    current_rooms: DataFrame,
+    current_students: DataFrame,
+) -> LoadResult | None:
+    """Load the most recently produced delivery that passes its checks (ties: larger delivery_id); None without one.
+
+    Deliveries are tried from the newest on, and the first sound one ends the
+    search, so older files are never read.  ``records`` gives the room and the
+    student records of some of ``files``.
+    """
+    produced = files.groupBy("delivery_id").agg(F.min("sent_at").alias("sent_at"))
+    for row in produced.orderBy(F.col("sent_at").desc(), F.col("delivery_id").desc()).toLocalIterator():
+        own = files.where(F.col("delivery_id") == row.delivery_id)
+        checks = DeliveryChecks(own, *records(own)).materialized()
+        result = load_delivery(checks, store, row.delivery_id, current_rooms, current_students)
+        discard(*checks.stored.values())
+        if result.status == "loaded":
+            return result
+    return None
+
+
 def latest_loadable_delivery(checks: DeliveryChecks) -> int | None:
     """The most recently produced delivery that loads (ties: larger delivery_id)."""
     row = (

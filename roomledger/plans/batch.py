@@ -31,6 +31,24 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
+def query_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, sql_text)`` for every file that lies directly in ``folder``.
+
+    The driver runs the few texts of such a folder, so the driver reads them.
+    """
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    for status in files.listStatus(path):
+        if status.isFile():
+            stream = files.open(status.getPath())
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            rows.append((QUERY_FOLDER + status.getPath().getName(), text))
+    return spark.createDataFrame(rows, "path string, sql_text string")
+
+
 def report_query_files(report_queries: DataFrame, folder: str = QUERY_FOLDER) -> DataFrame:
     """The files a batch runs: (path, name), name being the file name without '.sql'."""
     pattern = "(?s)^" + _regex_literal(folder) + r"([^/]*)\.sql\z"
@@ -69,13 +87,14 @@ class ExportOptions:
     rewrite: bool = True
 
 
-def export(df: DataFrame, name: str, options: ExportOptions) -> None:
-    """Write one result under ``<output>/<name>`` as JSON, or XML for any other format."""
+def export(df: DataFrame, name: str, options: ExportOptions) -> int:
+    """Write one result under ``<output>/<name>`` as JSON, or XML for any other format; its number of rows."""
     path = f"{options.output.rstrip('/')}/{name}"
     if options.format == "json":
-        exports.write_json(df, path, rewrite=options.rewrite)
+        written = exports.write_json(df, path, rewrite=options.rewrite)
     else:
-        exports.write_xml(df, path, name, row_tag=options.row_tag, rewrite=options.rewrite)
+        written = exports.write_xml(df, path, name, row_tag=options.row_tag, rewrite=options.rewrite)
+    return df.count() if written is None else written
 
 
 def report_batch_export(
@@ -98,6 +117,5 @@ def report_batch_export(
     summary = []
     for row in files:
         result = run_sql(spark, row["sql_text"], as_of)
-        export(result, row["name"], options)
-        summary.append((row["name"], result.count(), list(result.columns)))
+        summary.append((row["name"], export(result, row["name"], options), list(result.columns)))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

@@ -227,13 +227,12 @@ def loaded_tables(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def _load_latest(spark: SparkSession, data_dir: str) -> loading.LoadResult:
-    checks = _stored_checks(spark, data_dir)
-    store = loaded_tables(spark, data_dir)
+    files, *records = _intake_args(spark, data_dir)
     rooms, students = _pair(spark, data_dir)
-    delivery = loading.latest_loadable_delivery(checks)
-    if delivery is None:
-        return loading.LoadResult(-1, "aborted", ["missing_file"], loading.as_rooms_table(rooms), loading.as_students_table(students))
-    return loading.load_delivery(checks, store, delivery, rooms, students)
+    loaded = loading.load_newest(
+        files, lambda own: tuple(r.join(own, "file_id", "left_semi") for r in records), loaded_tables(spark, data_dir), rooms, students
+    )
+    return loaded or loading.LoadResult(-1, "aborted", ["missing_file"], loading.as_rooms_table(rooms), loading.as_students_table(students))
 
 
 def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,19 @@
 Values are written the way the reports have always shown them: decimals as
 text with their scale ('12.10'), dates as ISO text, booleans in XML as 'True'
 and 'False', and nulls kept (JSON null, XML 'None').  Each output is a folder
-of part files written in parallel; a top-k report is one partition already and
-so gives one document.  With rewriting off, an existing output is left alone
+of part files written in parallel, and every part is a complete document: a JSON
+array of objects, or an XML document.  A top-k report is one partition already
+and so gives one document.  With rewriting off, an existing output is left alone
 and the report is not computed for it at all.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, StructField, StructType, StringType, TimestampType
 
@@ -20,13 +23,14 @@ XML_DECLARATION = "version='1.0' encoding='UTF-8'"
 XML_INDENT = "  "
 XML_NULL = "None"
 
-# Element names accepted for XML columns: a letter or underscore, then letters,
-# digits, '.', '-' or '_'; nothing starting with 'xml' in any case.
-_XML_NAME = re.compile(r"^(?![Xx][Mm][Ll])[A-Za-z_][A-Za-z0-9._-]*$")
+# Element names accepted for XML columns: what XML allows, without colons and
+# without names that start with 'xml' in any case.
+_NAME_START = "A-Z_a-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\U00010000-\U000EFFFF"
+_XML_NAME = re.compile(rf"(?![Xx][Mm][Ll])[{_NAME_START}][{_NAME_START}.0-9\u00B7\u0300-\u036F\u203F\u2040-]*")
 
-
-def _mode(rewrite: bool) -> str:
-    return "overwrite" if rewrite else "ignore"
+# Spark marks attributes and the text of an element by column names.  No column
+# can be named like this, so all of them become elements.
+_XML_MARKS = {"attributePrefix": "@", "valueTag": "@text"}
 
 
 def _text_values(df: DataFrame, booleans_as_words: bool) -> DataFrame:
@@ -51,22 +55,45 @@ def check_column_names(df: DataFrame, xml: bool = False) -> None:
     if repeated:
         raise ValueError(f"repeated column names: {repeated}; give each column its own alias")
     if xml:
-        bad = [n for n in names if not _XML_NAME.match(n)]
+        bad = [n for n in names if not _XML_NAME.fullmatch(n)]
         if bad:
             raise ValueError(f"column names that are not XML element names: {bad}; alias them")
 
 
-def write_json(df: DataFrame, path: str, rewrite: bool = True) -> None:
-    """JSON lines parts under ``path``: decimals as text, nulls written as null."""
+def write_json(df: DataFrame, path: str, rewrite: bool = True) -> int | None:
+    """JSON array documents under ``path``, one for each partition: decimals as text, nulls written as null.
+
+    An empty result gives one empty array.  Returns the number of rows written,
+    or None where an existing output was left alone.
+    """
     check_column_names(df)
-    _text_values(df, booleans_as_words=False).write.mode(_mode(rewrite)).option(
-        "ignoreNullFields", "false"
-    ).json(path)
+    if not rewrite and _exists(df.sparkSession, path):
+        return None
+
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mark = "["
+        for batch in batches:
+            lines = []
+            for row in batch.column(0).to_pylist():
+                lines.append(mark + row)
+                mark = ","
+            yield pa.RecordBatch.from_pydict({"value": pa.array(lines, pa.string())})
+        yield pa.RecordBatch.from_pydict({"value": pa.array(["[]" if mark == "[" else "]"], pa.string())})
+
+    written = Observation()
+    counted = _text_values(df, booleans_as_words=False).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows = counted.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+    rows.mapInArrow(arrays, "value string").write.mode("overwrite").text(path)
+    count = written.get.get("rows", 0)
+    if not count:
+        # A plan that Spark knows to be empty runs no task that could write the brackets.
+        df.sparkSession.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return count
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A JSON export read back with a declared schema."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
 def write_xml(
@@ -76,29 +103,32 @@ def write_xml(
     row_tag: str = "record",
     rewrite: bool = True,
     single_document: bool = False,
-) -> None:
+) -> int | None:
     """XML under ``path``: root ``_<name>``, one ``row_tag`` element per row, one child per column.
 
     Every part file is a complete document.  ``single_document`` writes one
     document with the rows in result order; it moves the whole result through
     one task, so it is meant for bounded results such as top-k reports.  An
-    empty result gives the root element alone.
+    empty result gives the root element alone.  Returns the number of rows
+    written, or None where an existing output was left alone.
     """
     check_column_names(df, xml=True)
     root = f"_{name}"
     spark = df.sparkSession
     if not rewrite and _exists(spark, path):
-        return
-    if df.isEmpty():
-        doc = f"<?xml {XML_DECLARATION}?>\n<{root}/>"
-        spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-        return
-    out = _text_values(df, booleans_as_words=True)
+        return None
+    written = Observation()
+    out = _text_values(df, booleans_as_words=True).observe(written, F.count(F.lit(1)).alias("rows"))
     if single_document:
         out = out.coalesce(1)
     out.write.mode("overwrite").format("xml").options(
-        rootTag=root, rowTag=row_tag, declaration=XML_DECLARATION, indent=XML_INDENT, nullValue=XML_NULL
+        rootTag=root, rowTag=row_tag, declaration=XML_DECLARATION, indent=XML_INDENT, nullValue=XML_NULL, **_XML_MARKS
     ).save(path)
+    count = written.get.get("rows", 0)
+    if not count:
+        doc = f"<?xml {XML_DECLARATION}?>\n<{root}/>"
+        spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return count
 
 
 def read_xml_elements(spark: SparkSession, path: str, columns: list[str], row_tag: str = "record") -> DataFrame:
@@ -111,7 +141,7 @@ def read_xml_elements(spark: SparkSession, path: str, columns: list[str], row_ta
     schema = StructType([StructField(c, StringType()) for c in columns])
     rows = (
         spark.read.format("xml")
-        .options(rowTag=row_tag, ignoreSurroundingSpaces="false")
+        .options(rowTag=row_tag, ignoreSurroundingSpaces="false", **_XML_MARKS)
         .schema(schema)
         .load(path)
         .withColumn("_file", F.input_file_name())

@@ -104,10 +104,38 @@ def _report(spark):
     )
 
 
+def _documents(path):
+    """The rows of all documents of a JSON output; every file has to be one array."""
+    found = [json.load(open(f"{path}/{f}", encoding="utf-8")) for f in os.listdir(path) if f.startswith("part")]
+    assert found and all(isinstance(document, list) for document in found)
+    return [row for document in found for row in document]
+
+
+@pytest.mark.parametrize("empty", ["id > 9", "false"])
+def test_an_empty_report_is_an_empty_document(spark, workspace, empty):
+    report = _report(spark).repartition(3)
+    assert exports.write_json(report.where(empty), f"{workspace}/none") == 0
+    assert _documents(f"{workspace}/none") == []
+    assert exports.write_json(report, f"{workspace}/some") == 2
+    assert len(_documents(f"{workspace}/some")) == 2
+    assert exports.write_json(report, f"{workspace}/some", rewrite=False) is None
+
+
+def test_every_column_becomes_an_xml_element(spark, workspace):
+    names = ["_id", "größe", "_VALUE", "a.b-c", "名"]
+    report = spark.range(2).select(*[F.lit(n).alias(n) for n in names])
+    assert exports.write_xml(report, f"{workspace}/names", "names") == 2
+    found = exports.read_xml_elements(spark, f"{workspace}/names", names)
+    assert {(r.tag, r.text) for r in found.collect()} == {(n, n) for n in names}
+    for bad in ("a b", "1a", "count(1)", "xmlName", "-a", "a:b", "a\n"):
+        with pytest.raises(ValueError):
+            exports.check_column_names(spark.range(1).select(F.lit(1).alias(bad)), xml=True)
+
+
 def test_json_export_round_trip(spark, workspace):
     path = f"{workspace}/json"
     exports.write_json(_report(spark), path)
-    lines = [json.loads(x) for f in os.listdir(path) if f.startswith("part") for x in open(f"{path}/{f}", encoding="utf-8")]
+    lines = _documents(path)
     assert {"id": 2, "name": "", "count": 1, "Avg_age": None} in lines
     assert {"id": 1, "name": "Hall & <Annex> 'é' ", "count": 3, "Avg_age": "12.10"} in lines
     exports.write_json(_report(spark).where("id = 1"), path, rewrite=False)
