@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.operators import reports
@@ -187,3 +187,24 @@ def room_occupancy_changes(rooms: DataFrame, before: DataFrame, after: DataFrame
         .join(per_room, F.col("id") == F.col("room"))
         .select("id", "name", "before", "after", "moved_in", "moved_out")
     )
+
+
+def room_peak_occupancy(students_history: DataFrame) -> DataFrame:
+    """The most students each room held at once, and since when: ``(room, peak, reached_at)``.
+
+    ``reached_at`` is the earliest moment with that many students, null if it was
+    so before every delivery.  All changes of one moment take effect together.
+
+    Arrivals and departures are summed by room and moment first.  That leaves a
+    room one row for each applied delivery at most, however many students it
+    holds, and the running sum over a room's moments stays small.
+    """
+    versions = students_history.select(F.col("room").cast("long").alias("room"), "valid_from", "valid_to")
+    came = versions.select("room", F.col("valid_from").alias("moment"), F.lit(1).alias("change"))
+    left = versions.where("valid_to is not null").select("room", F.col("valid_to").alias("moment"), F.lit(-1).alias("change"))
+    changes = came.unionByName(left).where("room is not null").groupBy("room", "moment").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("room").orderBy(F.col("moment").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = changes.withColumn("held", F.sum("change").over(so_far))
+    # The least of these has the most students and, among equals, the earliest moment, null first.
+    most = F.min(F.struct((-F.col("held")).alias("less"), F.col("moment").isNotNull().alias("later"), "moment"))
+    return held.groupBy("room").agg(most.alias("most")).select("room", (-F.col("most.less")).alias("peak"), F.col("most.moment").alias("reached_at")).where("peak > 0")

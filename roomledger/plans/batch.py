@@ -12,8 +12,12 @@ reach the driver; every result is written by the executors.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -21,6 +25,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from roomledger.sinks import exports
 
 QUERY_FOLDER = "queries/"
+_COMMAND = "org.apache.spark.sql.catalyst.plans.logical.Command"
 
 SUMMARY_SCHEMA = StructType(
     [
@@ -119,3 +124,69 @@ def report_batch_export(
         result = run_sql(spark, row["sql_text"], as_of)
         summary.append((row["name"], export(result, row["name"], options), list(result.columns)))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+
+
+CHECK_SCHEMA = "name string, status string, reached boolean, message string"
+
+#: Besides queries, the kinds of statement that change nothing outside their session.
+_HARMLESS = re.compile(r"Show\w+|Describe\w+|ExplainCommand|SetCommand|CreateTempViewUsing")
+
+
+def _only_reads(session: SparkSession, sql_text: str) -> bool:
+    """Whether a statement leaves tables, files and other sessions as they are; raises if it cannot be parsed."""
+    plan = session._jsparkSession.sessionState().sqlParser().parsePlan(sql_text)
+    kind = plan.getClass().getSimpleName()
+    if kind == "CreateViewCommand":
+        return plan.viewType().toString() == "LocalTempView"
+    command = session._jvm.java.lang.Class.forName(_COMMAND, True, plan.getClass().getClassLoader()).isInstance(plan)
+    writes = command or re.search(r"^[^A-Za-z]*InsertInto", plan.treeString(), re.MULTILINE)
+    return not writes or bool(_HARMLESS.fullmatch(kind))
+
+
+def _tried(session: SparkSession, sql_text: str, as_of: _dt.date) -> tuple[str, str | None]:
+    """Status and message of one query run to its last row, with every column computed."""
+    if not _only_reads(session, sql_text):
+        return "fails", "the statement would change more than its own session"
+    args = {"as_of": as_of} if ":as_of" in sql_text else None
+    result = session.sql(sql_text, args=args) if args else session.sql(sql_text)
+    if not result.columns:
+        return "no_columns", "the query returns no columns"
+    result.toDF(*[f"c{i}" for i in range(len(result.columns))]).write.format("noop").mode("overwrite").save()
+    try:
+        exports.check_column_names(result, xml=True)
+    except ValueError as error:
+        return "bad_columns", str(error)
+    return "ok", None
+
+
+def check_queries(spark: SparkSession, queries: DataFrame, rooms: DataFrame, students: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Try every report query of a folder: ``(name, status, reached, message)``.
+
+    ``status`` is 'fails', 'no_columns', 'bad_columns' (repeated names, or names
+    that XML doesn't allow) or 'ok'.  ``reached`` tells whether a batch that
+    stops at the first failure gets to the query.  Each query runs in a session
+    of its own with default settings, so none sees what another one made.
+    Statements that would write are not run and count as failing.  Nothing is
+    exported.
+    """
+    shared = {name: f"{name}_{uuid.uuid4().hex}" for name in ("rooms", "students")}
+    rooms.createGlobalTempView(shared["rooms"])
+    students.createGlobalTempView(shared["students"])
+    found, reached = [], True
+    try:
+        texts = report_query_files(queries).join(queries.select("path", "sql_text"), "path").select("name", "sql_text").collect()
+        for row in sorted(texts, key=lambda r: r.name):
+            session = spark.newSession()
+            session.conf.set("spark.sql.ansi.enabled", "true")
+            for name, view in shared.items():
+                session.table(f"global_temp.{view}").createOrReplaceTempView(name)
+            try:
+                status, message = _tried(session, row.sql_text, as_of)
+            except (PySparkException, Py4JJavaError) as error:
+                status, message = "fails", str(error)
+            found.append((row.name, status, reached, message))
+            reached = reached and status == "ok"
+    finally:
+        for view in shared.values():
+            spark.catalog.dropGlobalTempView(view)
+    return spark.createDataFrame(found, CHECK_SCHEMA)

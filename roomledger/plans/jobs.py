@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import settings
-from roomledger.operators import approximate, deliveries, history, intake, layout, loading, records, reports, upsert
+from roomledger.operators import approximate, deliveries, history, intake, layout, loading, places, records, reports, tracing, upsert
 from roomledger.plans import batch
 from roomledger.sinks import exports
 from roomledger.sinks import relational as relational_sink
@@ -381,6 +381,34 @@ def delivery_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def room_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.room_peak_occupancy(student_version_history(spark, data_dir))
+
+
+def student_value_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracing.value_origins(student_version_history(spark, data_dir), tables.intake(spark, data_dir).files)
+
+
+def missing_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = merge_deliveries(spark, data_dir)
+    intake_tables = _intake(spark, data_dir)
+    merged = upsert.merged(tables.students(spark, data_dir), log.changes("students"), STUDENT_COLUMNS)
+    applied = log.applied()
+    applied = spark.createDataFrame([], "delivery_id long") if applied is None else applied
+    return tracing.missing_students(intake_tables.files, intake_tables.student_records, merged, applied)
+
+
+# --- places ------------------------------------------------------------------------------
+
+
+def over_capacity_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.over_capacity_rooms(*_pair(spark, data_dir), tables.room_places(spark, data_dir))
+
+
+def relocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.relocation_plan(*_pair(spark, data_dir), tables.room_places(spark, data_dir))
+
+
 # --- report outputs and the report batch ----------------------------------------------
 
 EXPORTED_REPORT_SCHEMA = "id bigint, name string, count bigint, Avg_age string"
@@ -432,6 +460,12 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.run_sql(spark, text, AS_OF)
 
 
+def report_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the draft queries would fail, and how far a batch over them would get."""
+    checked = batch.check_queries(spark, tables.draft_queries(spark, data_dir), *_pair(spark, data_dir), AS_OF)
+    return checked.select("name", "status", "reached")
+
+
 def report_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     options = batch.ExportOptions(output=settings.shared_workspace(spark, "reports"), format="json")
     return batch.report_batch_export(

@@ -43,3 +43,11 @@ def intake(spark: SparkSession, folder: str) -> Intake:
 
 def report_queries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_queries")
+
+
+def room_places(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "room_places")
+
+
+def draft_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "draft_queries")
