@@ -67,6 +67,8 @@ def shared_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Lets Spark delete the shuffle files of a query when it ends, not when the driver next collects garbage.
+_CLEAN = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders written by ``stored`` in this run, by the DataFrame that reads them.
 _written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
@@ -76,11 +78,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     Used where a plan reuses an expensive intermediate result: the result is
     computed a single time, survives the loss of executors, and later plans
-    start from the stored table instead of the whole lineage.
+    start from the stored table instead of the whole lineage.  What the query
+    shuffled is deleted as soon as the table is written.
     """
-    path = shared_workspace(df.sparkSession, purpose)
-    df.write.parquet(path)
-    table = df.sparkSession.read.parquet(path)
+    spark, path = df.sparkSession, shared_workspace(df.sparkSession, purpose)
+    before = spark.conf.get(_CLEAN, "false")
+    spark.conf.set(_CLEAN, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN, before)
+    table = spark.read.parquet(path)
     _written[table] = path
     return table
 
