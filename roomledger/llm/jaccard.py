@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from roomledger.llm.components import connected_components
 from roomledger.llm.sampling import FEW_ROWS, small
 from roomledger.llm.text import WordHasher, mix, non_space_bytes, shingles
-from roomledger.settings import stored
+from roomledger.settings import discard, stored
 from roomledger.sources.tables import read_table
 
 SHINGLE = 4
@@ -243,6 +243,7 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
     placed = placed.select("shingle", "doc_id", "n_shingles", "grp", F.coalesce("component", "doc_id").alias("class"))
     apart = placed.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("shingle", "least")
     open_ = stored(placed.join(apart, "shingle"), "apart")
+    discard(met)
     held = open_.groupBy("shingle", "grp").agg(F.min("class").alias("lowest"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     # Of two documents in different classes, the one in the later class visits the other's group.
     fits = "v.shingle = h.shingle and v.grp <> h.grp and v.class > h.lowest and 100 * h.high >= {0} * v.n_shingles and 100 * v.n_shingles >= {0} * h.low".format(percent)
@@ -251,6 +252,7 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
     )
     visits = shares.where(F.col("n") >= F.expr(least_shared(percent))).select("doc_id", "at", "grp")
     visits = stored(visits, "visits")
+    discard(open_)
 
     def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,7 +281,9 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
                 found = links_of_visitors(row, [x["doc_id"] for x in row["visitors"]], sets, percent)
                 yield pa.RecordBatch.from_pydict({"u": pa.array([x for x, _ in found], pa.int64()), "v": pa.array([y for _, y in found], pa.int64())})
 
-    return links.unionByName(packed.join(came, "grp").mapInArrow(receive, "u long, v long"))
+    found = stored(links.unionByName(packed.join(came, "grp").mapInArrow(receive, "u long, v long")), "links")
+    discard(links, groups, visits, packed)
+    return found
 
 
 def near_duplicates(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -302,6 +306,7 @@ def near_duplicates(documents: DataFrame, length: int = SHINGLE, percent: int =
     one_id = named.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("u"), F.col("same").alias("v"))
     links = _links(rare, texts, length, percent).unionByName(one_id)
     parts = connected_components(links)
+    discard(sets)
     return (
         named.withColumn("same", F.coalesce("same", "doc_id"))
         .join(parts.withColumnRenamed("node", "same"), "same", "left")
