@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
-    """Store ``df`` as the table ``table`` at ``path``, bucketed and sorted by ``key``."""
+    """Store ``df`` as the table ``table`` at ``path``, bucketed and sorted by ``key``.
+
+    Rows are dealt out by key first, in the way that buckets are, so each bucket
+    is one file from one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

@@ -144,7 +144,7 @@ def room_sex_counts(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def single_sex_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
-    """Occupied rooms whose students all share one sex (the reference's 'both genders' report)."""
+    """Occupied rooms whose students all share one sex."""
     flags = _sex_flags(students).where(
         ((F.col("male") > 0) & (F.col("female") == 0) & (F.col("other") == 0))
         | ((F.col("female") > 0) & (F.col("male") == 0) & (F.col("other") == 0))
@@ -275,10 +275,8 @@ FROM ({_ROOM_STATS_SQL}) t
 """
 
 SINGLE_SEX_ROOMS_SQL = """
-SELECT r.id, r.name
-FROM students s JOIN rooms r ON s.room = r.id
-GROUP BY r.id, r.name
-HAVING MAX(s.sex) = MIN(s.sex)
+SELECT id, name FROM rooms
+WHERE (SELECT COUNT(DISTINCT sex) FROM students WHERE room = rooms.id) = 1
 """
 
 MIXED_SEX_ROOMS_SQL = """
@@ -315,7 +313,7 @@ SELECT id, name, count, CAST(Avg_age AS VARCHAR) AS Avg_age FROM ({YOUNGEST_ROOM
 """
 
 REPORT_QUERY_FILES_SQL = """
-SELECT path, regexp_extract(path, '^queries/([^/]+)\\.sql$', 1) AS name
+SELECT path, regexp_extract(path, '^queries/([^/]*)\\.sql$', 1) AS name
 FROM report_queries
-WHERE regexp_matches(path, '^queries/[^/]+\\.sql$')
+WHERE regexp_matches(path, '^queries/[^/]*\\.sql$')
 """

@@ -114,8 +114,14 @@ def valid_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_student_records(*_intake_args(spark, data_dir))
 
 
+def _kept_rejects(spark: SparkSession, data_dir: str, kind: str, rejects: DataFrame) -> DataFrame:
+    """``rejects`` written to the lasting table of a kind's rejects, in place of those of the last run."""
+    store = TableStore(spark, settings.tables_home(spark, data_dir, "rejects"))
+    return store.read(kind, store.write({kind: rejects}))
+
+
 def rejected_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.rejected_student_records(*_intake_args(spark, data_dir))
+    return _kept_rejects(spark, data_dir, "students", records.rejected_student_records(*_intake_args(spark, data_dir)))
 
 
 def valid_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def valid_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.rejected_room_records(*_intake_args(spark, data_dir))
+    return _kept_rejects(spark, data_dir, "rooms", records.rejected_room_records(*_intake_args(spark, data_dir)))
 
 
 def typed_coercion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,26 @@ def test_a_document_is_one_array_or_nothing(spark, text, records):
     assert [r.record for r in found] == records
 
 
+def test_document_values_keep_numbers_as_written(spark, workspace):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    texts = {
+        1: '[{"id": 3000017.0, "n": 1.50, "a": [1, 2.0, {"k": "v w\\" ]"}], "s": "x\\u00e9", "b": true, "z": null, "id": 7.00}, {}, {"ID": 1e3, "id": 12345678.0}]',
+        2: "[]", 3: '[{"a": 1}, 2]', 4: '[{"a": 1}', 5: '{"a": 1}', 6: '[{"a": NaN}]',
+    }
+    for file_id, text in texts.items():
+        _write(f"{workspace}/values/file_id={file_id}/file.json", text)
+    found = json_files.document_values(spark, f"{workspace}/values", "file_id").collect()
+    assert {r.file_id for r in found} == {1} and len(found) == 8
+    rows = {(r.pos, r.key): (r.json_type, r.value) for r in found}
+    assert rows[(0, "id")] == ("number", "7.00")
+    assert rows[(0, "n")] == ("number", "1.50")
+    assert rows[(0, "a")] == ("array", '[1,2.0,{"k":"v w\\" ]"}]')
+    assert rows[(0, "s")] == ("string", "xé")
+    assert rows[(0, "b")] == ("boolean", "true")
+    assert rows[(0, "z")] == ("null", None)
+    assert rows[(2, "ID")] == ("number", "1e3") and rows[(2, "id")] == ("number", "12345678.0")
+
+
 def test_broken_newer_files_leave_the_older_delivery_to_load(spark, workspace):
     documents = {1: json.dumps(ROOMS), 2: json.dumps(STUDENTS, indent=2), 3: json.dumps(ROOMS), 4: json.dumps(STUDENTS)[:-30], 5: json.dumps(ROOMS)}
     for file_id, text in documents.items():
@@ -95,3 +115,25 @@ def test_an_aborted_load_writes_no_report(spark, workspace):
     store = TableStore(spark, f"{workspace}/bad/tables")
     assert file_jobs.reports_from_files(spark, *paths, store, f"{workspace}/bad/reports", AS_OF).count() == 0
     assert not os.path.exists(f"{workspace}/bad/reports") and store.read("students") is None
+
+
+def test_a_batch_stops_at_a_failing_query_and_keeps_existing_outputs(spark, workspace):
+    rooms = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    texts = [("queries/a.sql", "SELECT id FROM rooms"), ("queries/b.sql", "SELECT 1 / (id - id) AS n FROM rooms"), ("queries/c.sql", "SELECT id FROM rooms")]
+    queries = spark.createDataFrame(texts, "path string, sql_text string")
+    options = batch.ExportOptions(output=f"{workspace}/batch", rewrite=False)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        batch.report_batch_export(spark, queries, rooms, rooms, AS_OF, options)
+    assert os.path.exists(f"{workspace}/batch/a/_SUCCESS") and not os.path.exists(f"{workspace}/batch/c")
+    fewer = rooms.where("id = 1")
+    again = batch.report_batch_export(spark, queries.where("path <> 'queries/b.sql'"), fewer, fewer, AS_OF, options)
+    assert [(r.name, r.rows, r.columns) for r in again.collect()] == [("a", 1, ["id"]), ("c", 1, ["id"])]
+    assert file_jobs.written_cells(spark, options.output, "a", ["id"]).count() == 2
+    assert file_jobs.written_cells(spark, options.output, "c", ["id"]).count() == 1
+
+
+def test_one_query_with_its_date(spark):
+    batch.register_tables(spark.createDataFrame([(1, "a")], "id long, name string"), spark.createDataFrame([(5, 1)], "id long, room long"))
+    assert batch.run_sql(spark, "SELECT name, :as_of AS day FROM rooms", AS_OF).collect() == [("a", AS_OF)]
+    with pytest.raises(ValueError, match="no columns"):
+        batch.run_sql(spark, "CREATE OR REPLACE TEMPORARY VIEW unused AS SELECT 1 AS a", AS_OF)

@@ -1,5 +1,7 @@
 """Physical plans: the shapes that keep the reports cheap at scale."""
 
+import os
+
 from roomledger.operators import layout, reports
 from roomledger.settings import DEFAULT_AS_OF
 from roomledger.sources import tables
@@ -30,6 +32,8 @@ def test_bucketed_layout_needs_no_shuffle(spark, small_dir, workspace):
         )
         df = reports.room_occupancy(rooms, students)
         assert "Exchange" not in _plan(df)
+        for table in ("rooms", "students"):
+            assert len([f for f in os.listdir(f"{workspace}/{table}") if f.startswith("part")]) == 4
         expected = reports.room_occupancy(tables.rooms(spark, small_dir), tables.students(spark, small_dir))
         assert sorted(map(tuple, df.collect())) == sorted(map(tuple, expected.collect()))
     finally:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from roomledger.operators import upsert
 from roomledger.sinks import exports
 from roomledger.sinks.table_store import TableStore
-from roomledger.sources import json_documents
 
 COLS = ("id", "name", "room")
 
@@ -160,17 +159,3 @@ def test_xml_export_round_trip_and_names(spark, workspace):
     empty = f"{workspace}/empty"
     exports.write_xml(df.where("id < 0"), empty, "none")
     assert "<_none/>" in "".join(open(f"{empty}/{f}").read() for f in os.listdir(empty) if f.startswith("part"))
-
-
-def test_document_elements_keep_numbers_as_written():
-    doc = '[{"id": 3000017.0, "n": 1.50, "a": [1, 2.0, {"k": "v"}], "s": "x\\u00e9", "b": true, "z": null, "id": 7.00}, {}]'
-    rows = {(r["pos"], r["key"]): (r["json_type"], r["value"]) for r in json_documents.document_elements(doc)}
-    assert rows[(0, "id")] == ("number", "7.00")
-    assert rows[(0, "n")] == ("number", "1.50")
-    assert rows[(0, "a")] == ("array", '[1,2.0,{"k":"v"}]')
-    assert rows[(0, "s")] == ("string", "xé")
-    assert rows[(0, "b")] == ("boolean", "true")
-    assert rows[(0, "z")] == ("null", None)
-    assert json_documents.document_elements("[]") == []
-    for bad in ('[{"a": 1}, 2]', '[{"a": 1}', '{"a": 1}', '[{"a": NaN}]'):
-        assert json_documents.document_elements(bad) is None
