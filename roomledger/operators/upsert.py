@@ -33,9 +33,24 @@ class ChangeLog:
     def __init__(self, store: TableStore):
         self.store = store
 
-    def changes(self, table: str) -> DataFrame | None:
-        """Rows of all applied deliveries for ``table``; None before the first."""
-        return self.store.read_all(table)
+    def changes(self, table: str, and_also: int | None = None) -> DataFrame | None:
+        """Rows of all applied deliveries for ``table``, without withdrawn ones; None before the first.
+
+        ``and_also`` names a delivery whose rows count even if it was withdrawn.
+        """
+        rows, withdrawn = self.store.read_all(table), self.store.read_all("withdrawn")
+        if rows is None or withdrawn is None:
+            return rows
+        if and_also is not None:
+            withdrawn = withdrawn.where(F.col("delivery_id") != and_also)
+        return rows.join(F.broadcast(withdrawn), "delivery_id", "left_anti")
+
+    def withdraw(self, delivery_id: int) -> None:
+        """Take a delivery's rows out of all tables at once; it stays applied, so no later run brings it back."""
+        one = self.store.spark.createDataFrame([(delivery_id,)], "delivery_id long")
+        withdrawn = self.store.read_all("withdrawn")
+        if withdrawn is None or withdrawn.where(F.col("delivery_id") == delivery_id).isEmpty():
+            self.store.write({"withdrawn": one})
 
     def applied(self) -> DataFrame | None:
         """``delivery_id`` of every applied delivery, also of those that brought no rows."""
@@ -117,6 +132,24 @@ def version_history(base: DataFrame, changes: DataFrame | None, columns: tuple[s
     )
 
 
+def withdrawal_effects(base: DataFrame, changes: DataFrame | None, delivery_id: int, columns: tuple[str, ...]) -> DataFrame:
+    """What a merged table loses without one delivery: its columns, and ``gone`` for keys that only it brought.
+
+    One row for each ``id`` whose row changes or disappears, with the values that
+    it has without the delivery, all null if it is gone.  Only rows of keys that
+    the delivery holds are merged.
+    """
+    values = [c for c in columns if c != "id"]
+    if changes is None:
+        return base.where("false").select("id", F.lit(True).alias("gone"), *values)
+    touched = changes.where(F.col("delivery_id") == delivery_id).select("id").distinct()
+    base, changes = base.join(touched, "id", "left_semi"), changes.join(touched, "id", "left_semi")
+    before = merged(base, changes, columns).select("id", F.struct(*values).alias("was"))
+    after = merged(base, changes.where(F.col("delivery_id") != delivery_id), columns).select("id", F.struct(*values).alias("now"))
+    changed = before.join(after, "id", "left").where(~F.col("was").eqNullSafe(F.col("now")))
+    return changed.select("id", F.col("now").isNull().alias("gone"), "now.*")
+
+
 def student_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """Students present in both tables whose room differs: (id, old_room, new_room)."""
     return (

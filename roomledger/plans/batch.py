@@ -126,6 +126,29 @@ def report_batch_export(
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def report_changes(
+    spark: SparkSession, queries: DataFrame, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame], as_of: _dt.date
+) -> DataFrame:
+    """Rows that occur more often in a report over one pair of tables than over another.
+
+    ``before`` and ``after`` are rooms and students.  Columns: ``name`` of the
+    report, ``cells`` (the row's values in column order as text), and how often
+    the row occurs ``before`` and ``after``.
+    """
+    found = spark.createDataFrame([], "name string, cells array<string>, before long, after long")
+    texts = report_query_files(queries).join(queries.select("path", "sql_text"), "path").orderBy("name").select("name", "sql_text").collect()
+    for row in texts:
+        sides = []
+        for pair, counts in ((before, (1, 0)), (after, (0, 1))):
+            register_tables(*pair)
+            result = run_sql(spark, row.sql_text, as_of)
+            cells = result.toDF(*[f"c{i}" for i in range(len(result.columns))]).select(F.array(*[F.col(f"c{i}").cast("string") for i in range(len(result.columns))]).alias("cells"))
+            sides.append(cells.select("cells", *[F.lit(n).alias(side) for n, side in zip(counts, ("before", "after"), strict=True)]))
+        counted = sides[0].unionByName(sides[1]).groupBy("cells").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        found = found.unionByName(counted.where("before <> after").select(F.lit(row.name).alias("name"), "cells", "before", "after"))
+    return found
+
+
 CHECK_SCHEMA = "name string, status string, reached boolean, message string"
 
 #: Besides queries, the kinds of statement that change nothing outside their session.

@@ -267,14 +267,15 @@ STUDENT_COLUMNS = ("id", "birthday", "name", "room", "sex")
 ROOM_COLUMNS = ("id", "name")
 
 
-def merge_deliveries(spark: SparkSession, data_dir: str) -> upsert.ChangeLog:
+def merge_deliveries(spark: SparkSession, data_dir: str, name: str = "merged") -> upsert.ChangeLog:
     """The change log of ``data_dir`` after applying every loadable delivery that it does not name yet.
 
     Only files of deliveries that are not applied are checked, so a run with few
     new ones does little.  An aborted delivery is checked again each time, as a
-    missing file may still have come.
+    missing file may still have come.  ``name`` tells apart merges that are kept
+    side by side.
     """
-    log = upsert.ChangeLog(TableStore(spark, settings.tables_home(spark, data_dir, "merged")))
+    log = upsert.ChangeLog(TableStore(spark, settings.tables_home(spark, data_dir, name)))
     files, room_records, student_records = _intake_args(spark, data_dir)
     applied = log.applied()
     if applied is not None:
@@ -404,6 +405,22 @@ def missing_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.missing_students(intake_tables.files, intake_tables.student_records, merged, applied)
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str, delivery_id: int | None = None) -> DataFrame:
+    """The students that change or disappear as a delivery, by default the first applied one, is withdrawn.
+
+    It is withdrawn from a merge of its own, so that the other jobs keep theirs.
+    """
+    log = merge_deliveries(spark, data_dir, "merged-with-withdrawals")
+    applied = log.applied()
+    if applied is not None and delivery_id is None:
+        sent = _intake(spark, data_dir).files.join(applied, "delivery_id", "left_semi")
+        delivery_id = sent.agg(F.min(F.struct("sent_at", "delivery_id"))["delivery_id"]).first()[0]
+    changes = log.changes("students", and_also=delivery_id)
+    if applied is not None and not applied.where(F.col("delivery_id") == delivery_id).isEmpty():
+        log.withdraw(delivery_id)
+    return upsert.withdrawal_effects(tables.students(spark, data_dir), changes, -1 if delivery_id is None else delivery_id, STUDENT_COLUMNS)
+
+
 # --- places ------------------------------------------------------------------------------
 
 
@@ -472,6 +489,13 @@ def report_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("name", "status", "reached")
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that came to or went from each report with the merged deliveries."""
+    before = _pair(spark, data_dir)
+    after = incremental_upsert_rooms(spark, data_dir), incremental_upsert_students(spark, data_dir)
+    return batch.report_changes(spark, tables.report_queries(spark, data_dir), before, after, AS_OF)
+
+
 def report_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     options = batch.ExportOptions(output=settings.shared_workspace(spark, "reports"), format="json")
     return batch.report_batch_export(

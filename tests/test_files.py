@@ -137,3 +137,14 @@ def test_one_query_with_its_date(spark):
     assert batch.run_sql(spark, "SELECT name, :as_of AS day FROM rooms", AS_OF).collect() == [("a", AS_OF)]
     with pytest.raises(ValueError, match="no columns"):
         batch.run_sql(spark, "CREATE OR REPLACE TEMPORARY VIEW unused AS SELECT 1 AS a", AS_OF)
+
+
+def test_changes_of_reports_count_repeated_rows(spark):
+    rooms = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    before, after = (spark.createDataFrame(rows, "id long, room long") for rows in ([(1, 1), (2, 1), (3, 2), (4, None)], [(1, 1), (2, 2), (3, 2), (5, None)]))
+    texts = [("queries/rooms.sql", "SELECT room FROM students"), ("queries/sizes.sql", "SELECT room, COUNT(*) AS n FROM students GROUP BY room"), ("queries/same.sql", "SELECT name FROM rooms")]
+    found = batch.report_changes(spark, spark.createDataFrame(texts, "path string, sql_text string"), (rooms, before), (rooms, after), AS_OF)
+    assert sorted(((r.name, r.cells), r.before, r.after) for r in found.collect()) == [
+        (("rooms", ["1"]), 2, 1), (("rooms", ["2"]), 1, 2),
+        (("sizes", ["1", "1"]), 0, 1), (("sizes", ["1", "2"]), 1, 0), (("sizes", ["2", "1"]), 1, 0), (("sizes", ["2", "2"]), 0, 1),
+    ]

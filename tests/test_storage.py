@@ -63,6 +63,27 @@ def test_a_stopped_apply_is_done_again_as_a_whole(spark, workspace, monkeypatch)
     assert _apply(upsert.ChangeLog(store), rows) == 0
 
 
+def test_a_withdrawn_delivery_gives_way_to_the_others(spark, workspace):
+    base = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30), (7, "g", None)], "id long, name string, room long")
+    t = [dt.datetime(2026, 1, day) for day in range(1, 5)]
+    rows = [
+        (1, "new", 11, 5, t[2]), (1, "old", 12, 4, t[1]),  # gives way to the delivery before it
+        (2, "x", 21, 5, t[2]), (2, "later", 22, 6, t[3]),  # was replaced already
+        (3, "c", 30, 5, t[2]), (4, "only", 40, 5, t[2]), (7, "g", None, 5, t[2]), (8, "other", 1, 6, t[3]),
+    ]
+    log = upsert.ChangeLog(TableStore(spark, f"{workspace}/withdrawn"))
+    _apply(log, _changes(spark, rows))
+    for _ in range(2):  # also once it is withdrawn
+        effects = upsert.withdrawal_effects(base, log.changes("people", and_also=5), 5, COLS)
+        assert sorted(map(tuple, effects.collect())) == [(1, False, "old", 12), (4, True, None, None)]
+        log.withdraw(5)
+    assert _apply(log, _changes(spark, rows)) == 0
+    merged = {r.id: r.name for r in upsert.merged(base, log.changes("people"), COLS).collect()}
+    assert merged == {1: "old", 2: "later", 3: "c", 7: "g", 8: "other"}
+    assert upsert.withdrawal_effects(base, log.changes("people"), 99, COLS).count() == 0
+    assert upsert.withdrawal_effects(base, None, 5, COLS).count() == 0
+
+
 def test_deliveries_applied_by_another_writer_are_not_repeated(spark, workspace, monkeypatch):
     rows = _changes(spark, [(i, "x", i, i, dt.datetime(2026, 1, 1)) for i in range(4)])
     mine, other = (upsert.ChangeLog(TableStore(spark, f"{workspace}/two")) for _ in range(2))
