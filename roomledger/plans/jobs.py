@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import settings
-from roomledger.operators import approximate, deliveries, history, intake, layout, loading, places, records, reports, tracing, upsert
+from roomledger.operators import approximate, deliveries, history, intake, layout, loading, places, records, reports, salvage, tracing, upsert
 from roomledger.plans import batch
 from roomledger.sinks import exports
 from roomledger.sinks import relational as relational_sink
@@ -405,6 +405,21 @@ def missing_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.missing_students(intake_tables.files, intake_tables.student_records, merged, applied)
 
 
+def salvage_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students after merging the sound records of all deliveries, also of those that would not load.
+
+    Rooms, students and the quarantine are kept together in a store of their own.
+    A delivery that lacks a file waits for it, as it is merged only once.
+    """
+    log = upsert.ChangeLog(TableStore(spark, settings.tables_home(spark, data_dir, "salvaged")))
+    checks = deliveries.DeliveryChecks(*_intake_args(spark, data_dir)).materialized()
+    saved = salvage.salvage(checks)
+    complete = checks.files.groupBy("delivery_id").agg(F.count_distinct("kind").alias("kinds")).where("kinds = 2")
+    log.apply(complete, {"rooms": saved.rooms, "students": saved.students, "quarantine": saved.quarantine})
+    settings.discard(*checks.stored.values())
+    return upsert.merged(tables.students(spark, data_dir), log.changes("students"), STUDENT_COLUMNS)
+
+
 def withdraw_delivery(spark: SparkSession, data_dir: str, delivery_id: int | None = None) -> DataFrame:
     """The students that change or disappear as a delivery, by default the first applied one, is withdrawn.
 

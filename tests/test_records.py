@@ -1,13 +1,14 @@
 """Per-record rules, file readability and delivery checks on small made-up deliveries."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from roomledger import settings
 from roomledger.functions import json_values
-from roomledger.operators import deliveries, intake, records
+from roomledger.operators import deliveries, intake, records, salvage
 from roomledger.plans import batch
 
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -141,3 +142,42 @@ def test_text_after_a_record_makes_it_unreadable(spark):
 def test_patterns_end_where_the_text_ends(spark):
     paths = spark.createDataFrame([("queries/a.sql",), ("queries/b.sql\n",), ("queries/.sql",), ("queries/x/c.sql",)], "path string")
     assert {(r.path, r.name) for r in batch.report_query_files(paths).collect()} == {("queries/a.sql", "a"), ("queries/.sql", "")}
+
+
+def test_salvage_keeps_every_sound_record(spark):
+    def student(i, room=7, **other):
+        return json.dumps({"birthday": "2004-01-07", "id": i, "name": "Ann", "room": room, "sex": "F"} | other)
+
+    # Made-up records, each with what it should be set aside for, if anything.
+    rooms = [
+        ('{"id": 7, "name": "Hall"}', None), ('{"id": "7.0", "name": "Hall"}', ["repeated_row"]), ('{"id": 8, "name": "A"}', ["duplicate_id"]),
+        ('{"id": 8, "name": "B"}', ["duplicate_id"]), ('{"id": 9, "name": "' + "x" * 21 + '"}', ["name_length"]), ("[1]", ["unreadable"]),
+        ('{"id": 10, "name": null}', ["type:name"]), ('{"id": 11, "name": "Annex"}', None),
+    ]
+    students = [
+        (student(1), None), (student(2, room=8), ["orphan_room"]), (student(3, room=11), None), (student(4, birthday="2001-02-30"), ["bad_date"]),
+        (student(5), ["duplicate_id"]), (student(5, sex="M"), ["duplicate_id"]), (student("6"), None), (student(6, birthday="2004-01-07T10:00"), ["repeated_row"]),
+        (student(5_000_000_000), ["int_range"]), (student(8, sex="q"), ["sex"]), (student(9, room=9), ["orphan_room"]),
+        (student(10), None), (student(10, birthday="soon"), ["bad_date"]), ('{"id": 11, "na', ["unreadable"]),
+    ]
+    files = [_file(1, 1, "rooms"), _file(2, 1, "students"), _file(3, 1, "students", hours_late=9)]
+    args = _intake(
+        spark, files, [(1, i, r) for i, (r, _) in enumerate(rooms)], [(2, i, r) for i, (r, _) in enumerate(students)] + [(3, 0, student(99))]
+    )
+    saved = salvage.salvage(deliveries.DeliveryChecks(*args).materialized())
+    assert sorted(r.id for r in saved.rooms.collect()) == [7, 11]
+    assert sorted((r.id, r.room, r.birthday) for r in saved.students.collect()) == [(i, 11 if i == 3 else 7, dt.date(2004, 1, 7)) for i in (1, 3, 6, 10)]
+    wanted = {(k, i): why for k, rows in (("rooms", rooms), ("students", students)) for i, (_, why) in enumerate(rows) if why}
+    assert {(r.kind, r.pos): r.reasons for r in saved.quarantine.collect()} == wanted
+
+
+def test_salvage_takes_a_sound_delivery_as_a_load_does(spark, small_dir):
+    from roomledger.plans import jobs
+
+    checks = jobs._checks(spark, small_dir).materialized()
+    loaded = checks.loaded_deliveries()
+    columns = ["delivery_id", "id", "birthday", "name", "room", "sex"]
+    wanted = checks.delivery_students().select(columns)
+    found = salvage.salvage(checks).students.join(loaded.select("delivery_id"), "delivery_id", "left_semi").select(columns)
+    assert wanted.count() > 0
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
