@@ -7,6 +7,8 @@ as often as the mix takes them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,18 @@ from roomledger.settings import stored
 from roomledger.sources.tables import read_table
 
 
+def _beside(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+    """``stage(docs)``, while columns of ``docs`` that are named like the stage's own wait under other names."""
+    waiting = {c: f"_own_{c}" for c in docs.columns if c.lower() in names}
+    return stage(docs.withColumnsRenamed(waiting)).withColumnsRenamed({other: c for c, other in waiting.items()})
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus names; those without text or letters go."""
     keys = language.vocabulary()
     languages = language.learn_languages(docs, keys)
-    found = docs.withColumn("_language", language.identified(spark, "text", keys, languages)["language"])
-    return found.where(F.col("_language") != language.UNKNOWN).drop("_language")
+    found = language.identified(spark, "text", keys, languages)["language"]
+    return _beside(docs, lambda d: d.withColumn("_language", found).where(F.col("_language") != language.UNKNOWN).drop("_language"), "_language")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,21 +44,32 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("passages.hits") == 0).drop("passages")
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _beside(docs, lambda d: contamination.find_passages(d, benchmark).where(F.size("passages.hits") == 0).drop("passages"), "passages")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each credential in their texts replaced by its kind."""
-    found = docs.withColumn("_secrets", secrets.find_secrets("text"))
-    clean = found.withColumn("text", secrets.masked(F.col("text"), F.col("_secrets"))).drop("_secrets")
+
+    def mask(d: DataFrame) -> DataFrame:
+        found = d.withColumn("_secrets", secrets.find_secrets("text"))
+        return found.withColumn("text", secrets.masked(F.col("text"), F.col("_secrets"))).drop("_secrets")
+
+    clean = _beside(docs, mask, "_secrets")
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    taken = mixing.mix_sources(docs).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns, "copy")
+    """Documents as often as the mix of sources takes them, numbered by ``copy``, or ``_copy`` where documents have that column."""
+    number = "copy"
+    while number in (c.lower() for c in docs.columns):
+        number = "_" + number
+
+    def take(d: DataFrame) -> DataFrame:
+        taken = mixing.mix_sources(d).where("copies > 0")
+        return taken.withColumn(number, F.explode(F.sequence(F.lit(1), "copies"))).select(*d.columns, number)
+
+    return _beside(docs, take, "size", "source_size", "target", "copies", "_mix_source")
 
 
 STAGES = [
