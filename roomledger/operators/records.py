@@ -67,6 +67,12 @@ def readable_files(files: DataFrame, room_records: DataFrame, student_records: D
     return file_integrity(files, room_records, student_records).where("readable").select("file_id")
 
 
+def _readable_of_kind(files: DataFrame, kind: str, records: DataFrame) -> DataFrame:
+    """file_id of every readable file of one kind that has records; only this kind's records are parsed."""
+    sound = parse_records(records).groupBy("file_id").agg(F.bool_and("is_object").alias("readable")).where("readable")
+    return sound.join(files.where(F.col("kind") == kind), "file_id", "left_semi").select("file_id")
+
+
 def _reasons(keys: tuple[str, ...]) -> Column:
     """Sorted reasons from the per-key columns ``t_<key>`` (JSON type) and the coerced integers."""
     checks = []
@@ -143,26 +149,26 @@ def _rejected(checked: DataFrame) -> DataFrame:
 
 def valid_student_records(files, room_records, student_records) -> DataFrame:
     """Student records passing the per-record rules: (file_id, pos, id, birthday, name, room, sex)."""
-    readable = readable_files(files, room_records, student_records)
+    readable = _readable_of_kind(files, "students", student_records)
     checked = checked_records(student_records, readable, STUDENT_KEYS)
     return _accepted(checked, STUDENT_KEYS).select("file_id", "pos", "id", "birthday", "name", "room", "sex")
 
 
 def rejected_student_records(files, room_records, student_records) -> DataFrame:
     """Student records failing the per-record rules, each with all its reasons."""
-    readable = readable_files(files, room_records, student_records)
+    readable = _readable_of_kind(files, "students", student_records)
     return _rejected(checked_records(student_records, readable, STUDENT_KEYS))
 
 
 def valid_room_records(files, room_records, student_records) -> DataFrame:
     """Room records passing the per-record rules: (file_id, pos, id, name)."""
-    readable = readable_files(files, room_records, student_records)
+    readable = _readable_of_kind(files, "rooms", room_records)
     return _accepted(checked_records(room_records, readable, ROOM_KEYS), ROOM_KEYS)
 
 
 def rejected_room_records(files, room_records, student_records) -> DataFrame:
     """Room records failing the per-record rules, each with all its reasons."""
-    readable = readable_files(files, room_records, student_records)
+    readable = _readable_of_kind(files, "rooms", room_records)
     return _rejected(checked_records(room_records, readable, ROOM_KEYS))
 
 
