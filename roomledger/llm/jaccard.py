@@ -9,9 +9,10 @@ The join is exact and never lists the pairs of a large group of copies:
 3. What was dealt out is brought together again through one document of each
    class found so far, so a large group of copies soon is one class.
 4. Documents that share a rare shingle but are not in one class may still be
-   similar.  Each visits the groups of the others.  A group is stored with the
-   union of its members' shingles; a visitor's overlap with the union bounds its
-   overlap with every member, and only groups that pass this bound are opened.
+   similar.  A table of groups by shingles holds the union of each group's rare
+   shingles.  A document's overlap with that union bounds its overlap with every
+   member, and it visits only groups that pass this bound.  There, the union of
+   all shingles gives a closer bound, and only groups that pass are opened.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
-from roomledger.llm.sampling import FEW_ROWS, small
+from roomledger.llm.sampling import small
 from roomledger.llm.text import WordHasher, mix, non_space_bytes, shingles
 from roomledger.settings import discard, stored
 from roomledger.sources.tables import read_table
@@ -34,8 +35,10 @@ SHINGLE = 4
 PERCENT = 85
 #: Shingles in a group's members, together, above which it is dealt out.
 GROUP_SHINGLES = 60_000
-#: Documents that visit a group together, about.
+#: Visitors that are compared with a group at once.
 VISITORS = 64
+#: Shingles in the visitors that one task receives for a group, together, about.
+CROWD_SHINGLES = 4 * GROUP_SHINGLES
 #: Frequent shingles whose order by frequency is known to every task.
 FREQUENT = 1 << 19
 
@@ -124,80 +127,98 @@ def _similar(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: n
     return 100 * both >= percent * (n_left[:, None] + n_right[None, :] - both)
 
 
-def _pack(members: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """Groups ``(grp, ids, classes, sizes, places, tokens)``.
+def _gathered(members: DataFrame, documents: DataFrame, *keys: str) -> DataFrame:
+    """``members (doc_id, digest, visits, *keys)`` with their texts, as one list for each value of ``keys``."""
+    wanted = stored(members.select("doc_id", "digest", "visits", *keys), "members")
+    return documents.join(small(wanted), "doc_id").groupBy(*keys).agg(F.collect_list(F.struct("doc_id", "digest", "visits", "text")).alias("members"))
 
-    ``tokens`` is the union of the members' shingles and ``places`` says which
-    of them each member holds.  ``classes`` names the smallest member that links
-    lead to inside the group.
-    """
 
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(non_space_bytes())
-        for batch in batches:
-            for group, rows in zip(batch["grp"], batch["members"], strict=True):
-                have = [np.unique(shingles(words, length)) for words in hasher.texts(rows.values.field("text"))]
-                wanted, named = rows.values.field("digest").to_pylist(), rows.values.field("doc_id").to_pylist()
-                held = {i: h for i, h, d in zip(named, have, wanted, strict=True) if set_digest(h) == d}
-                ids = np.array(sorted(held))
-                sizes = np.array([len(held[i]) for i in ids.tolist()])
-                union, places = np.unique(np.concatenate([held[i] for i in ids.tolist()]), return_inverse=True)
-                classes = _Classes()
-                if len(ids) > 1:
-                    shared = np.bincount(places) > 1
-                    column = np.where(shared, np.cumsum(shared) - 1, -1)[places]
-                    matrix = _incidence(sizes, column, int(shared.sum()))
-                    for i, j in zip(*np.nonzero(np.triu(_similar(matrix, matrix, sizes, sizes, percent), 1)), strict=True):
-                        classes.join(int(ids[i]), int(ids[j]))
-                kind = np.uint16 if len(union) < 1 << 16 else np.uint32
-                yield pa.RecordBatch.from_pydict(
-                    {"grp": [group.as_py()], "ids": pa.array([ids], pa.list_(pa.int64())), "classes": pa.array([[classes.of(i) for i in ids.tolist()]], pa.list_(pa.int64())),
-                     "sizes": pa.array([sizes], pa.list_(pa.int32())), "places": pa.array([places.astype(kind).tobytes()], pa.binary()), "tokens": pa.array([union.tobytes()], pa.binary())}
-                )
-
-    wanted = stored(members.select("doc_id", "grp", "digest"), "members")
-    listed = documents.join(small(wanted), "doc_id").groupBy("grp").agg(F.collect_list(F.struct("doc_id", "digest", "text")).alias("members"))
-    return listed.mapInArrow(unite, "grp long, ids array<long>, classes array<long>, sizes array<int>, places binary, tokens binary")
+def _sets_of(members: pa.Array, hasher: WordHasher, length: int) -> tuple[list[tuple[int, np.ndarray]], list[tuple[int, np.ndarray]]]:
+    """``(doc_id, shingles)`` of a group's own members and of its visitors, by id; each set of an id once."""
+    have = (np.unique(shingles(words, length)) for words in hasher.texts(members.field("text")))
+    found: tuple[dict, dict] = {}, {}
+    for i, held, digest, visits in zip(members.field("doc_id").to_pylist(), have, members.field("digest").to_pylist(), members.field("visits").to_pylist(), strict=True):
+        if set_digest(held) == digest:  # an id may have other texts too, which are members elsewhere or here again
+            found[visits][i, digest] = held
+    own, visitors = ([(i, held[i, digest]) for i, digest in sorted(held)] for held in found)
+    return own, visitors
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"u": pa.array([x for x, _ in found], pa.int64()), "v": pa.array([y for _, y in found], pa.int64())})
 
 
 def _classes(groups: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """``(doc_id, class)`` for the members of groups: the smallest member that links lead to inside the group."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(non_space_bytes())
+        for batch in batches:
+            for rows in batch["members"]:
+                own, _ = _sets_of(rows.values, hasher, length)
+                ids, sizes = [i for i, _ in own], np.array([len(s) for _, s in own])
+                union, places = np.unique(np.concatenate([s for _, s in own]), return_inverse=True)
+                shared = np.bincount(places) > 1
+                matrix = _incidence(sizes, np.where(shared, np.cumsum(shared) - 1, -1)[places], int(shared.sum()))
+                classes = _Classes()
+                for i, j in zip(*np.nonzero(np.triu(_similar(matrix, matrix, sizes, sizes, percent), 1)), strict=True):
+                    classes.join(ids[i], ids[j])
+                yield _pairs([(i, classes.of(i)) for i in sorted(set(ids))])
+
     alone = groups.groupBy("grp").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1").select("doc_id")
-    packed = _pack(groups.join(alone, "doc_id", "left_anti"), documents, length, percent)
-    found = stored(packed.select(F.inline(F.arrays_zip("ids", "classes"))).toDF("doc_id", "class"), "classes")
+    several = groups.join(alone, "doc_id", "left_anti").withColumn("visits", F.lit(False))
+    found = stored(_gathered(several, documents, "grp").select("members").mapInArrow(compare, "u long, v long").toDF("doc_id", "class"), "classes")
     return found.unionByName(alone.withColumn("class", F.col("doc_id")))
 
 
-def _unpacked(group: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    union = np.frombuffer(group["tokens"], np.uint64)
-    places = np.frombuffer(group["places"], np.uint16 if len(union) < 1 << 16 else np.uint32)
-    return np.array(group["ids"]), np.array(group["sizes"]), places.astype(np.int64), union
+def links_of_visitors(members: list[tuple[int, np.ndarray]], visitors: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """Links from ``visitors (id, shingles)`` to ``members`` of a group that keep all linked ones together.
 
+    A visitor shares no more shingles with a member than with the union of all
+    members' shingles; only visitors for which that could be enough are compared
+    with the members.
+    """
+    sizes = np.array([len(s) for _, s in members])
+    union, places = np.unique(np.concatenate([s for _, s in members]), return_inverse=True)
+    classes, links = _Classes(), []
+    for begin in range(0, len(visitors), VISITORS):
+        some = visitors[begin : begin + VISITORS]
+        at = [np.minimum(np.searchsorted(union, s), len(union) - 1) for _, s in some]
+        at = [x[union[x] == s] for x, (_, s) in zip(at, some, strict=True)]
+        n, bound = np.array([len(s) for _, s in some]), np.array([len(x) for x in at])
+        opened = np.flatnonzero(100 * bound >= percent * np.maximum(n, sizes.min()))
+        if not len(opened):
+            continue
+        # Only shingles that some visitor holds matter.
+        known = np.unique(np.concatenate([at[i] for i in opened]))
+        column = np.full(len(union), -1)
+        column[known] = np.arange(len(known))
+        left = _incidence(bound[opened], np.concatenate([column[at[i]] for i in opened]), len(known))
+        near = _similar(left, _incidence(sizes, column[places], len(known)), n[opened], sizes, percent)
+        pairs = ((some[opened[i]][0], members[j][0]) for i, j in zip(*np.nonzero(near), strict=True))
+        links += [(x, y) for x, y in pairs if classes.join(x, y)]
+    return links
+
+
+def _visited(groups: DataFrame, visits: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links ``(u, v)`` between the documents of ``visits (doc_id, grp)`` and members of the groups that they visit.
+
+    Texts travel, not their shingles, which take several times the room.  A group
+    with very many visitors receives them in crowds, each by a task of its own.
+    """
 
-def links_of_visitors(group: dict, ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links from visitors to members of a packed group that keep all linked ones together.
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(non_space_bytes())
+        for batch in batches:
+            for rows in batch["members"]:
+                own, visitors = _sets_of(rows.values, hasher, length)
+                yield _pairs(links_of_visitors(own, visitors, percent) if own and visitors else [])
 
-    A visitor shares no more shingles with a member than with the group's union;
-    only visitors for which that could be enough are compared with the members.
-    """
-    members, sizes, places, union = _unpacked(group)
-    at = [np.searchsorted(union, s) for s in sets]
-    at = [np.where(union[np.minimum(x, len(union) - 1)] == s, x, -1) for x, s in zip(at, sets, strict=True)]
-    n = np.array([len(s) for s in sets])
-    bound = np.array([(x >= 0).sum() for x in at])
-    opened = np.flatnonzero((100 * bound >= percent * np.maximum(n, sizes.min())))
-    if not len(opened):
-        return []
-    # Only shingles that some visitor holds matter.
-    column = np.full(len(union), -1)
-    known = np.unique(np.concatenate([at[i] for i in opened]))
-    column[known[known >= 0]] = np.arange((known >= 0).sum())
-    width = int((known >= 0).sum())
-    left = _incidence(n[opened], np.concatenate([np.where(at[i] >= 0, column[at[i]], -1) for i in opened]), width)
-    near = _similar(left, _incidence(sizes, column[places], width), n[opened], sizes, percent)
-    classes = _Classes()
-    pairs = ((ids[opened[i]], int(members[j])) for i, j in zip(*np.nonzero(near), strict=True))
-    return [(x, y) for x, y in pairs if classes.join(x, y)]
+    guests = visits.join(groups.select("doc_id", "digest", "n_shingles"), "doc_id")
+    crowds = guests.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / CROWD_SHINGLES).alias("crowds"))
+    came = guests.join(crowds, "grp").select("doc_id", "digest", "grp", F.pmod(F.xxhash64("doc_id"), "crowds").alias("crowd"), F.lit(True).alias("visits"))
+    hosts = groups.join(crowds, "grp").select("doc_id", "digest", "grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("crowds") - 1)).alias("crowd"), F.lit(False).alias("visits"))
+    return _gathered(hosts.unionByName(came), documents, "grp", "crowd").select("members").mapInArrow(receive, "u long, v long")
 
 
 def _dealt(members: DataFrame) -> DataFrame:
@@ -239,7 +260,7 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
     links = stored(links, "group-links")
 
     known = connected_components(links)
-    placed = met.join(groups.select("doc_id", "grp"), "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = met.join(groups.select("doc_id", "grp").distinct(), "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select("shingle", "doc_id", "n_shingles", "grp", F.coalesce("component", "doc_id").alias("class"))
     apart = placed.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("shingle", "least")
     open_ = stored(placed.join(apart, "shingle"), "apart")
@@ -247,42 +268,15 @@ def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) ->
     held = open_.groupBy("shingle", "grp").agg(F.min("class").alias("lowest"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     # Of two documents in different classes, the one in the later class visits the other's group.
     fits = "v.shingle = h.shingle and v.grp <> h.grp and v.class > h.lowest and 100 * h.high >= {0} * v.n_shingles and 100 * v.n_shingles >= {0} * h.low".format(percent)
-    shares = open_.where("class > least").alias("v").join(held.alias("h"), F.expr(fits)).groupBy("v.doc_id", F.col("v.grp").alias("at"), F.col("h.grp").alias("grp")).agg(
-        F.count("*").alias("n"), F.first("v.n_shingles").alias("size"), F.min("h.low").alias("low"), F.max("h.high").alias("high")
+    shares = open_.where("class > least").alias("v").join(held.alias("h"), F.expr(fits)).groupBy("v.doc_id", F.col("v.n_shingles").alias("size"), F.col("h.grp").alias("grp")).agg(
+        F.count("*").alias("n"), F.min("h.low").alias("low"), F.max("h.high").alias("high")
     )
-    visits = shares.where(F.col("n") >= F.expr(least_shared(percent))).select("doc_id", "at", "grp")
+    visits = shares.where(F.col("n") >= F.expr(least_shared(percent))).select("doc_id", "grp").distinct()
     visits = stored(visits, "visits")
     discard(open_)
 
-    def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, sizes, places, union = _unpacked(row)
-                own = dict(zip(ids.tolist(), np.split(places, np.cumsum(sizes)[:-1]), strict=True))
-                going = [x for x in row["going"] if x["doc_id"] in own]
-                sets = [union[own[x["doc_id"]]].tobytes() for x in going]
-                yield pa.RecordBatch.from_pydict(
-                    {"grp": pa.array([x["grp"] for x in going], pa.int64()), "doc_id": pa.array([x["doc_id"] for x in going], pa.int64()), "set": pa.array(sets, pa.binary())}
-                )
-
-    busy = visits.select("grp").unionByName(visits.select(F.col("at").alias("grp"))).distinct()
-    packed = stored(_pack(groups.join(busy, "grp", "left_semi"), documents, length, percent).drop("classes"), "unions")
-    going = visits.groupBy(F.col("at").alias("grp")).agg(F.collect_list(F.struct("doc_id", "grp")).alias("going"))
-    if visits.count() <= FEW_ROWS:  # then every task can hold who leaves, and the groups stay where they are
-        going = F.broadcast(going)
-    left = packed.join(going, "grp").mapInArrow(depart, "grp long, doc_id long, set binary")
-    crowds = visits.groupBy("grp").agg(F.ceil(F.count("*") / VISITORS).alias("crowds"))
-    came = left.join(crowds, "grp").groupBy("grp", F.pmod(F.xxhash64("doc_id"), "crowds").alias("crowd")).agg(F.collect_list(F.struct("doc_id", "set")).alias("visitors"))
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                sets = [np.frombuffer(x["set"], np.uint64) for x in row["visitors"]]
-                found = links_of_visitors(row, [x["doc_id"] for x in row["visitors"]], sets, percent)
-                yield pa.RecordBatch.from_pydict({"u": pa.array([x for x, _ in found], pa.int64()), "v": pa.array([y for _, y in found], pa.int64())})
-
-    found = stored(links.unionByName(packed.join(came, "grp").mapInArrow(receive, "u long, v long")), "links")
-    discard(links, groups, visits, packed)
+    found = stored(links.unionByName(_visited(groups, visits, documents, length, percent)), "links")
+    discard(links, groups, visits)
     return found
 
 
