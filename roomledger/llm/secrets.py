@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 
 from roomledger.sources.tables import read_table
 
-#: Parts further apart than this many characters, or in different paragraphs, are not linked.
+#: Parts further apart than this many characters are not linked.
 SCOPE = 300
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+|\b(?:[a-z0-9-]+\.)+(?:amazonaws\.com|internal|cloud)\b")
+ADDRESS = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+")
+#: Endings of host names that name a service without an address.
+HOST_ENDING = re.compile(r"\.(?:amazonaws\.com|internal|cloud)\b")
 WEAK = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 #: Kinds of spans, in the order of spans that start together.
 KINDS = ("assign", "access", "hex", "linked", "endpoint")
-_ENDPOINT_HINT = re.compile(r"://|\.(?:amazonaws\.com|internal|cloud)\b")
+_HOST_START = re.compile(r"\b[a-z0-9-]")
+_HOST_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz0123456789-.")
 _ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -42,6 +45,26 @@ def _plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     }
 
 
+def endpoint_spans(text: str) -> list[tuple[int, int]]:
+    """Addresses and names of hosts, in text order.
+
+    A host is found by its ending and followed back to its start, never past the
+    host before it, so the time grows with the text's length however many dots it has.
+    """
+    addresses, hosts, last = [m.span() for m in ADDRESS.finditer(text)], [], 0
+    for ending in HOST_ENDING.finditer(text):
+        start = ending.start()
+        while start > last and text[start - 1] in _HOST_LETTERS and text[start - 1 : start + 1] != "..":
+            start -= 1
+        if hosts and start == last == hosts[-1][1]:
+            hosts[-1] = (hosts[-1][0], ending.end())
+        elif begin := _HOST_START.search(text, start, ending.start()):
+            hosts.append((begin.start(), ending.end()))
+        last = ending.end()
+    apart = ~_near(hosts, addresses, -1)
+    return sorted(addresses + [x for x, free in zip(hosts, apart, strict=True) if free])
+
+
 def _looks_random(token: str) -> bool:
     """Upper case, lower case and digits mixed, as in a generated key."""
     return any("A" <= c <= "Z" for c in token) and any("a" <= c <= "z" for c in token) and sum("0" <= c <= "9" for c in token) >= 2
@@ -73,7 +96,7 @@ def secret_spans(text: str | None, scope: int = SCOPE) -> list[dict]:
     if not text:
         return []
     spans = _plain_spans(text)
-    endpoints = [m.span() for m in ENDPOINT.finditer(text)] if _ENDPOINT_HINT.search(text) else []
+    endpoints = endpoint_spans(text)
     if spans["access"] or endpoints:
         known = endpoints + [x for kind in spans.values() for x in kind]
         weak = [m.span() for m in WEAK.finditer(text) if _looks_random(m[0])]
