@@ -53,7 +53,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between the rows of two matrices."""
+    """Squared Euclidean distances between the rows of two matrices.
+
+    Both are taken from the first row of ``b``, so vectors that nearly agree keep their order.
+    """
+    a, b = a - b[:1], b - b[:1]
     return np.maximum((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T, 0)
 
 
@@ -121,7 +125,7 @@ def _introduce(degree: int) -> Callable:
         for batch in batches:
             met, ends = batch["met"].flatten(), np.append(batch["met"].offsets.to_numpy()[:-1], batch["met"].offsets[-1].as_py()) - batch["met"].offsets[0].as_py()
             nodes, limit = met.field("node").to_numpy(), met.field("limit").to_numpy()
-            vectors = np.frombuffer(b"".join(met.field("packed").to_pylist()), dtype=np.float16).reshape(len(nodes), -1).astype(np.float32)
+            vectors = np.frombuffer(b"".join(met.field("packed").to_pylist()), dtype=np.float32).reshape(len(nodes), -1)
             found = []
             for a, b in zip(ends[:-1], ends[1:], strict=True):
                 far = _distances(vectors[a:b], vectors[a:b])
@@ -136,7 +140,7 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS,
     """The neighbour graph of ``vectors (vec_id, embedding)``.
 
     Vectors that are null or zero, or hold null or non-finite numbers, take no
-    part, nor do those of another length than most.  Each node keeps the
+    part, nor do those of another length than most.  Rows that repeat count once.  Each node keeps the
     ``copies`` smallest ids of its equal vectors, as many as a search can return.
     """
     usable = vectors.where(
@@ -144,7 +148,7 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS,
     ).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"))
     length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     named = usable.where(F.size("vector") == (length["n"] if length else 0)).select("vec_id", F.xxhash64("vector").alias("node"), "vector")
-    members = named.select("node", "vec_id").withColumn("nth", F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))).where(F.col("nth") <= copies).drop("nth")
+    members = named.select("node", "vec_id").distinct().withColumn("nth", F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))).where(F.col("nth") <= copies).drop("nth")
     nodes = stored(named.groupBy("node").agg(F.any_value("vector").alias("vector")), "vectors")
 
     start = [
@@ -156,7 +160,7 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS,
 
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
-        return pa.array([row.astype(np.float16).tobytes() for row in _matrix(column)], pa.binary())
+        return pa.array([row.astype(np.float32).tobytes() for row in _matrix(column)], pa.binary())
 
     small = stored(nodes.select("node", packed("vector").alias("packed")), "packed")
     for _ in range(rounds):
@@ -220,9 +224,12 @@ def search(graph: Graph, queries: DataFrame, most: int = _NEIGHBOURS, beam: int
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest vectors of every hundredth one, among all others."""
+    """The nearest vectors of every hundredth one, among all others.
+
+    An id asks once: where it has several vectors, with the first in order.
+    """
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     graph = build_graph(vectors)
     usable = vectors.join(graph.nodes.select("node"), F.xxhash64(F.col("embedding").cast("array<float>")) == F.col("node"), "left_semi")
     asked = usable.where(F.col("vec_id") % _QUERY_STEP == 0).select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<float>").alias("vector"))
-    return search(graph, asked)
+    return search(graph, asked.groupBy("query_id").agg(F.min("vector").alias("vector")))
