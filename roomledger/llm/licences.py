@@ -63,6 +63,30 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
 }
+#: Longer licence texts: name, first four letters and SHA-256 of the canonical text.  Where a name stands twice,
+#: the second digest is that of the text up to "END OF TERMS AND CONDITIONS".
+DIGESTS = (
+    ("Apache-2.0", "apac", "9ee3e47036d60bcdac1aa37db3dbd65df3f461934daf4aeb4a4868ae389722ca"),
+    ("Apache-2.0", "apac", "9d1ca8d0898e8126f06d4e34036f079e2753dd845d722cb7335a292cf6c9f61d"),
+    ("Artistic-1.0-Perl", "the ", "748074a6b75acff75524019ae674bbe0673df584b124a5cd2b0db2ef4537f878"),
+    ("BSD-3-Clause", "redi", "21ce5e311a0ef74591e636cf6d0a236029bcaa0ee86324ac68d5748657aa8651"),
+    ("CC0-1.0", "cc l", "a22c9d709ae1e2cd88d799807e8b31638dd5b2c9d8f7a641329e1e05543c27cf"),
+    ("GFDL-1.2", "gnu ", "ed66a77f75bd0e60a64f2ff3ef83f02fb6755c89e98e6629a649c2b591c66300"),
+    ("GFDL-1.3", "gnu ", "51789938b8b6977fe4783137cb867df64dfdb038f5ed405b3ca47565dddc0e07"),
+    ("GPL-1.0", "gpl ", "92b33c91b9d02183dad1508e3e51fff838fb01e591be7cbc7b5c92812ae55654"),
+    ("GPL-1.0", "gpl ", "435c34d3dfd162d62f8e4dc8508efa24304b50e208f8dbd9b8e849c04e1e7a86"),
+    ("GPL-2.0", "gpl ", "273f5d83264f047527f160d22310d2a4ae5b99e4a22e879ca4eb7d35a3e82378"),
+    ("GPL-2.0", "gpl ", "4d5a419939fe8ab1b8551f883f2bb521c75712b7170e6242ffa39b8f02e8b143"),
+    ("GPL-3.0", "gpl ", "42fa47565f41d72557b040bed1b1d9988db7f03cb00198ffd9036a7519dee50b"),
+    ("GPL-3.0", "gpl ", "9ca2fed85379dc2a9515895fe7a737bf91ed5e9f23126b06f94a517536cc3007"),
+    ("LGPL-2.0", "gnu ", "eb686a60d3e8b1e7082adc5abc751a69e971c971bed932ddc54c706bcb208025"),
+    ("LGPL-2.0", "gnu ", "5c484592fd40fe789be9d9f46ccb60af25b5deaf5c335e1a6cad06c8f38346b9"),
+    ("LGPL-2.1", "gnu ", "f923907d7454b457be1136f739003e0f258b2af9bb7b157cab95bae3f9975c59"),
+    ("LGPL-2.1", "gnu ", "e3dca29f228e442716463262bfdef134b785e1b93725385ca33e3baab388df4b"),
+    ("LGPL-3.0", "gnu ", "e1391e3cddef3dd31d799b942f461adf72ac8530a7ec3900c83370bf613d9efe"),
+    ("MPL-1.1", "mozi", "2c3ff3c12098ab5143ee9416024d6f39b6908f10d4ec711ca9477404a4b296e1"),
+    ("MPL-2.0", "mozi", "4abe6bd3eba5e9e98df62e30621ede0ee073987ccb3ebd7e384ea0b8619ed67b"),
+)
 #: The title that often stands above a text.
 TITLES = {"MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"), "ISC": ("ISC License", "The ISC License")}
 
@@ -110,15 +134,25 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license string, text string")
 
 
-def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
+def known_digests(spark: SparkSession) -> DataFrame:
+    """``(license, letters, digest)`` of the licences whose texts are too long to keep here."""
+    return spark.createDataFrame(DIGESTS, "license string, letters string, digest string")
+
+
+def find_licences(documents: DataFrame, known: DataFrame, more: DataFrame | None = None) -> DataFrame:
     """``(doc_id, line, license)`` for every licence of ``known (license, text)`` in ``documents (doc_id, text)``.
 
+    ``more (license, letters, digest)`` names further licences by the first four
+    letters and the digest of their canonical text.
+
     A licence is found where it is the whole text of a document (``line`` 0) or
     one whole line of it (numbered from 1).  Null and empty texts have none.
     Rows that repeat give their licences again.
     """
     digests = _units(known, "license").where("line = 0").select("license", _canonical(F.col("words")).alias("words")).where("words <> ''")
     digests = digests.select("license", F.substring("words", 1, 4).alias("letters"), F.sha2("words", 256).alias("digest")).distinct()
+    if more is not None:
+        digests = digests.unionByName(more)
     # Few lines begin like a licence; only those are spelled out and digested.
     letters = [r["letters"] for r in digests.select("letters").distinct().collect()]
     begun = _units(documents, "doc_id").where(_first_letters(F.col("words")).isin(letters))
@@ -128,4 +162,4 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence texts and notices in every document."""
-    return find_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"), known_licences(spark))
+    return find_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"), known_licences(spark), known_digests(spark))
