@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.deliveries import DeliveryChecks
@@ -120,21 +120,31 @@ def stored_rejects(store: TableStore) -> DataFrame | None:
     return store.spark.read.parquet(*paths) if paths else None
 
 
-def load_newest(
-    files: DataFrame,
-    records: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    store: TableStore,
-    current_rooms: DataFrame,
-    current_students: DataFrame,
-) -> LoadResult | None:
+Records = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def load_newest(files: DataFrame, records: Records, store: TableStore, current_rooms: DataFrame, current_students: DataFrame) -> LoadResult | None:
     """Load the most recently produced delivery that passes its checks (ties: larger delivery_id); None without one.
 
     Deliveries are tried from the newest on, and the first sound one ends the
     search, so older files are never read.  ``records`` gives the room and the
     student records of some of ``files``.
     """
+    newest_first = (F.col("sent_at").desc(), F.col("delivery_id").desc())
+    return _load_first_sound(newest_first, files, records, store, current_rooms, current_students)
+
+
+def load_oldest(files: DataFrame, records: Records, store: TableStore, current_rooms: DataFrame, current_students: DataFrame) -> LoadResult | None:
+    """Like ``load_newest``, but the first produced delivery that passes its checks (ties: smaller delivery_id)."""
+    oldest_first = (F.col("sent_at").asc(), F.col("delivery_id").asc())
+    return _load_first_sound(oldest_first, files, records, store, current_rooms, current_students)
+
+
+def _load_first_sound(
+    order: tuple[Column, ...], files: DataFrame, records: Records, store: TableStore, current_rooms: DataFrame, current_students: DataFrame
+) -> LoadResult | None:
     produced = files.groupBy("delivery_id").agg(F.min("sent_at").alias("sent_at"))
-    for row in produced.orderBy(F.col("sent_at").desc(), F.col("delivery_id").desc()).toLocalIterator():
+    for row in produced.orderBy(*order).toLocalIterator():
         own = files.where(F.col("delivery_id") == row.delivery_id)
         checks = DeliveryChecks(own, *records(own)).materialized()
         result = load_delivery(checks, store, row.delivery_id, current_rooms, current_students)
@@ -142,27 +152,3 @@ def load_newest(
         if result.status == "loaded":
             return result
     return None
-
-
-def latest_loadable_delivery(checks: DeliveryChecks) -> int | None:
-    """The most recently produced delivery that loads (ties: larger delivery_id)."""
-    row = (
-        checks.loaded_deliveries()
-        .orderBy(F.col("sent_at").desc(), F.col("delivery_id").desc())
-        .select("delivery_id")
-        .limit(1)
-        .collect()
-    )
-    return row[0]["delivery_id"] if row else None
-
-
-def earliest_loadable_delivery(checks: DeliveryChecks) -> int | None:
-    """The first produced delivery that loads (ties: smaller delivery_id)."""
-    row = (
-        checks.loaded_deliveries()
-        .orderBy(F.col("sent_at").asc(), F.col("delivery_id").asc())
-        .select("delivery_id")
-        .limit(1)
-        .collect()
-    )
-    return row[0]["delivery_id"] if row else None

@@ -1,6 +1,7 @@
 """Loads and merges that later jobs find again, over the small tables."""
 
 from roomledger.operators import loading
+from roomledger.operators.deliveries import DeliveryChecks
 from roomledger.plans import jobs
 
 
@@ -16,6 +17,13 @@ def test_a_later_job_reads_what_a_load_stored(spark, small_dir):
     assert _rows(jobs.table_refresh(spark, small_dir)) == students
 
 
+def test_a_refresh_checks_one_delivery_at_a_time(spark, small_dir, monkeypatch):
+    checked, whole = [], DeliveryChecks.materialized
+    monkeypatch.setattr(DeliveryChecks, "materialized", lambda self: checked.append(self.files.select("delivery_id").distinct().count()) or whole(self))
+    jobs.table_refresh(spark, small_dir)
+    assert len(checked) >= 2 and set(checked) == {1}
+
+
 def test_loading_again_does_not_repeat_rejects(spark, small_dir):
     jobs.load_delivery(spark, small_dir)
     store = jobs.loaded_tables(spark, small_dir)
