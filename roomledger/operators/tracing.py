@@ -42,8 +42,13 @@ def missing_students(files: DataFrame, student_records: DataFrame, merged: DataF
     'delivery' when the delivery is not among ``applied``, else 'record' when it
     fails the record rules, else 'copy': it only stands in a later copy of a file.
     """
-    checked = checked_records(student_records, None, STUDENT_KEYS).where(F.col("is_object") & F.col("id").isNotNull())
-    mentions = checked.select("file_id", "pos", "id", (F.size("reasons") > 0).alias("bad"))
+    return missing_among(files, checked_records(student_records, None, STUDENT_KEYS), merged, applied)
+
+
+def missing_among(files: DataFrame, checked: DataFrame, merged: DataFrame, applied: DataFrame) -> DataFrame:
+    """``missing_students`` for a caller that has all student records checked already (``records.checked_records``)."""
+    named = checked.where(F.col("is_object") & F.col("id").isNotNull())
+    mentions = named.select("file_id", "pos", "id", (F.size("reasons") > 0).alias("bad"))
     missing = mentions.join(merged.select(F.col("id").cast("long").alias("id")), "id", "left_anti")
     sent = files.where("kind = 'students'").select("file_id", "delivery_id", "sent_at", "received_at")
     latest = missing.join(sent, "file_id").groupBy("id").agg(

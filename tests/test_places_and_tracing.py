@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomledger import settings
 from roomledger.operators import history, ordering, places, tracing
-from roomledger.plans import batch
+from roomledger.plans import batch, jobs
 
 AS_OF = dt.date(2026, 7, 1)
 DAYS = [None] + [dt.datetime(2026, 1, d) for d in range(1, 9)]
@@ -129,6 +129,12 @@ def test_missing_students_have_their_cause(spark):
     ]
 
 
+def test_missing_students_reuse_the_checks_of_the_merge(spark, small_dir):
+    found = jobs.missing_students(spark, small_dir)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "record-checks" in " ".join(found.inputFiles()) and "parsejson" not in plan and "parse_json" not in plan
+
+
 def test_checking_a_folder_of_queries(spark):
     texts = {
         "a_ok": ("SELECT id, name FROM rooms WHERE :as_of > DATE '2020-01-01'", "ok"), "b_empty": ("SELECT id FROM rooms WHERE id < 0", "ok"),
