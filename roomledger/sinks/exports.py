@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, StructField, StructType, StringType, TimestampType
 
+from roomledger.sources import json_files
+
 XML_DECLARATION = "version='1.0' encoding='UTF-8'"
 XML_INDENT = "  "
 XML_NULL = "None"
@@ -93,7 +95,7 @@ def write_json(df: DataFrame, path: str, rewrite: bool = True) -> int | None:
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A JSON export read back with a declared schema."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+    return json_files.read_rows(spark, path, schema)
 
 
 def write_xml(

@@ -27,6 +27,17 @@ def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
     return found.withColumn("source", F.col("_metadata.file_path"))
 
 
+def read_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The objects of all JSON array documents under ``path`` as rows of a declared schema.
+
+    A number declared as a string keeps its text.  Spark's multi-line mode fetches
+    each such text from the file anew, which reads a document hundreds of times
+    over.  So a document is read as one line instead: the character that would
+    end it never stands in JSON.
+    """
+    return spark.read.schema(schema).option("lineSep", "\0").json(path)
+
+
 def _whole_array(document: str) -> Column:
     """The elements of a document as VARIANT values; NULL unless it is one array and no more.
 

@@ -8,6 +8,7 @@ import pytest
 
 from roomledger.operators import loading
 from roomledger.plans import batch, file_jobs
+from roomledger.sinks import exports
 from roomledger.sinks.table_store import TableStore
 from roomledger.sources import json_files
 
@@ -38,6 +39,19 @@ def test_a_document_is_one_array_or_nothing(spark, text, records):
     assert [r.record for r in found] == records
 
 
+def _bytes_read(spark):
+    return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_numbers_of_a_written_report_are_read_once(spark, workspace):
+    exports.write_json(spark.range(5000).selectExpr("id", "id * 2 as twice"), f"{workspace}/once/report")
+    size = sum(os.path.getsize(f"{workspace}/once/report/{f}") for f in os.listdir(f"{workspace}/once/report"))
+    before = _bytes_read(spark)
+    rows = file_jobs.written_cells(spark, f"{workspace}/once", "report", ["id", "twice"]).collect()
+    assert sorted(int(r.cells[0]) for r in rows) == list(range(5000)) and all(int(r.cells[1]) == 2 * int(r.cells[0]) for r in rows)
+    assert _bytes_read(spark) - before < 10 * size
+
+
 def test_document_values_keep_numbers_as_written(spark, workspace):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     texts = {
