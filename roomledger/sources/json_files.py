@@ -69,7 +69,7 @@ def document_values(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     last value counts.  Only documents that are arrays of objects give rows.
 
     Parsing turns numbers into values, so their text is read a second time with
-    Spark's multi-line reader, which keeps it in columns declared as strings.
+    Spark's JSON reader, which keeps it in columns declared as strings.
     """
     parsed = read_documents(spark, folder).select("source", *keep, _whole_array("value").alias("elements"))
     sound = parsed.where(F.forall("elements", lambda e: F.schema_of_variant(e).startswith("OBJECT")))
@@ -93,7 +93,7 @@ def _texts_as_written(spark: SparkSession, folder: str, names: list[str]) -> Dat
     for columns in (list(r.values()) for r in rounds if r):
         schema = StructType([StructField(c, StringType()) for c in columns])
         # A document is read by one task, in order, so row numbers within it follow from the ids.
-        rows = spark.read.schema(schema).option("multiLine", "true").json(folder).select(
+        rows = read_rows(spark, folder, schema).select(
             F.col("_metadata.file_path").alias("source"), F.monotonically_increasing_id().alias("_row"),
             F.array(*[F.struct(F.lit(c).alias("key"), F.col(f"`{c.replace('`', '``')}`").alias("written")) for c in columns]).alias("_values"),
         )

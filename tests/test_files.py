@@ -52,6 +52,16 @@ def test_numbers_of_a_written_report_are_read_once(spark, workspace):
     assert _bytes_read(spark) - before < 10 * size
 
 
+def test_numbers_of_documents_are_read_a_few_times_at_most(spark, workspace):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = json.dumps([{"id": i, "room": i % 9} for i in range(5000)])
+    _write(f"{workspace}/numbers/file_id=1/file.json", text)
+    before = _bytes_read(spark)
+    found = json_files.document_values(spark, f"{workspace}/numbers", "file_id").where("key = 'id'").collect()
+    assert sorted((r.pos, r.value) for r in found) == [(i, str(i)) for i in range(5000)]
+    assert _bytes_read(spark) - before < 20 * len(text)
+
+
 def test_document_values_keep_numbers_as_written(spark, workspace):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     texts = {
