@@ -136,17 +136,17 @@ def withdrawal_effects(base: DataFrame, changes: DataFrame | None, delivery_id:
     """What a merged table loses without one delivery: its columns, and ``gone`` for keys that only it brought.
 
     One row for each ``id`` whose row changes or disappears, with the values that
-    it has without the delivery, all null if it is gone.  Only rows of keys that
-    the delivery holds are merged.
+    it has without the delivery, all null if it is gone.  Both states come from
+    one pass over the table and its changes.
     """
     values = [c for c in columns if c != "id"]
-    if changes is None:
-        return base.where("false").select("id", F.lit(True).alias("gone"), *values)
-    touched = changes.where(F.col("delivery_id") == delivery_id).select("id").distinct()
-    base, changes = base.join(touched, "id", "left_semi"), changes.join(touched, "id", "left_semi")
-    before = merged(base, changes, columns).select("id", F.struct(*values).alias("was"))
-    after = merged(base, changes.where(F.col("delivery_id") != delivery_id), columns).select("id", F.struct(*values).alias("now"))
-    changed = before.join(after, "id", "left").where(~F.col("was").eqNullSafe(F.col("now")))
+    row, withdrawn = F.struct(*values), F.col("delivery_id").eqNullSafe(F.lit(delivery_id))
+    states = _versioned(base, changes, columns).where("id is not null").groupBy("id").agg(
+        F.bool_or(withdrawn).alias("touched"),
+        F.max_by(row, F.col("v")).alias("was"),
+        F.max_by(row, F.when(~withdrawn, F.col("v"))).alias("now"),
+    )
+    changed = states.where(F.col("touched") & ~F.col("was").eqNullSafe(F.col("now")))
     return changed.select("id", F.col("now").isNull().alias("gone"), "now.*")
 
 

@@ -84,6 +84,20 @@ def test_a_withdrawn_delivery_gives_way_to_the_others(spark, workspace):
     assert upsert.withdrawal_effects(base, None, 5, COLS).count() == 0
 
 
+def test_withdrawing_works_when_no_table_is_small_enough_to_broadcast(spark, workspace):
+    spark.range(100).selectExpr("id", "'name' as name", "id % 5 as room").write.parquet(f"{workspace}/base")
+    rows = spark.range(50, 150).selectExpr("id", "'new' as name", "id % 5 as room", "id % 4 as delivery_id", "timestamp_seconds(id % 4) as sent_at")
+    rows.write.parquet(f"{workspace}/rows")
+    base, rows = spark.read.parquet(f"{workspace}/base"), spark.read.parquet(f"{workspace}/rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        effects = {r.id: (r.gone, r.name) for r in upsert.withdrawal_effects(base, rows, 3, COLS).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert effects == {i: (False, "name") if i < 100 else (True, None) for i in range(51, 150, 4)}
+
+
 def test_deliveries_applied_by_another_writer_are_not_repeated(spark, workspace, monkeypatch):
     rows = _changes(spark, [(i, "x", i, i, dt.datetime(2026, 1, 1)) for i in range(4)])
     mine, other = (upsert.ChangeLog(TableStore(spark, f"{workspace}/two")) for _ in range(2))
