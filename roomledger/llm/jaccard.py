@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
@@ -239,13 +239,21 @@ def least_shared(percent: int) -> str:
     return "least({}, {}) - if(low < high, 1, 0)".format(*ends)
 
 
-def _links(rare: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links ``(u, v)`` among documents with different shingle sets; ``rare`` has one row per set."""
+def _met(rare: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shingles that several documents share, by document, and the groups they make; ``rare`` has one row per set.
+
+    All rare shingles are shuffled here, most of them held by one document only, so they are dealt out just once.
+    """
+    holders = Window.partitionBy("shingle")
     postings = rare.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    met = stored(postings.join(shared.select("shingle", "first"), "shingle"), "shared")
+    met = postings.select("*", F.min("doc_id").over(holders).alias("first"), F.max("doc_id").over(holders).alias("last"))
+    met = stored(met.where("first < last").drop("last"), "shared")
     homes = met.groupBy("doc_id").agg(F.min("first").alias("home")).join(rare.select("doc_id", "digest", "n_shingles"), "doc_id")
-    groups = stored(_dealt(homes), "groups")
+    return met, stored(_dealt(homes), "groups")
+
+
+def _links(met: DataFrame, groups: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links ``(u, v)`` among documents with different shingle sets, from what ``_met`` returns, which is discarded."""
     classes = _classes(groups, documents, length, percent)
     links, level = classes.where("doc_id <> class").select(F.col("doc_id").alias("u"), F.col("class").alias("v")), groups
     while True:
@@ -298,9 +306,9 @@ def near_duplicates(documents: DataFrame, length: int = SHINGLE, percent: int =
     rare = usable.join(same.select(F.col("same").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     several = named.groupBy("doc_id").agg(F.min("same").alias("u"), F.max("same").alias("v")).where("u < v").select("doc_id")
     one_id = named.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("u"), F.col("same").alias("v"))
-    links = _links(rare, texts, length, percent).unionByName(one_id)
-    parts = connected_components(links)
+    met, groups = _met(rare)
     discard(sets)
+    parts = connected_components(_links(met, groups, texts, length, percent).unionByName(one_id))
     return (
         named.withColumn("same", F.coalesce("same", "doc_id"))
         .join(parts.withColumnRenamed("node", "same"), "same", "left")
